@@ -19,4 +19,4 @@ def unsigned_bucket(hash_value: Column, bits: int) -> Column:
 
 def unsigned_order_key(hash_value: Column) -> Column:
     """A signed long that orders like ``hash_value`` read as an unsigned 64-bit number."""
-    return hash_value ^ F.lit(-(2**63)).cast("bigint")
+    return hash_value.bitwiseXOR(F.lit(-(2**63)).cast("bigint"))

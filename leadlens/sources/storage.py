@@ -51,11 +51,11 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     return path
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest complete version of the table at ``root``, if any."""
+def latest_version(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str | None:
+    """Path of the newest complete version under ``root`` (one holding ``marker``), if any."""
     for name in sorted((d for d in child_dirs(spark, root) if d.startswith("v=")), reverse=True):
         path = f"{root.rstrip('/')}/{name}"
-        if path_exists(spark, f"{path}/_SUCCESS"):
+        if path_exists(spark, f"{path}/{marker}"):
             return path
     return None
 
