@@ -93,13 +93,17 @@ def propensity_train(spark: SparkSession, source_dir: str) -> DataFrame:
     return summary
 
 
-def saved_model(spark: SparkSession, source_dir: str) -> PipelineModel:
-    """The latest model saved by ``propensity_train`` for this source, training one if there is none."""
+def saved_model_path(spark: SparkSession, source_dir: str) -> str:
+    """Path of the latest model saved by ``propensity_train`` for this source, training one if there is none."""
     root = _model_root(spark, source_dir)
     path = latest_model(spark, root)
     if path is None:
         _, path = train_and_save(spark, leads_of(spark, source_dir), root)
-    return PipelineModel.load(path)
+    return path
+
+
+def saved_model(spark: SparkSession, source_dir: str) -> PipelineModel:
+    return PipelineModel.load(saved_model_path(spark, source_dir))
 
 
 def _training_folds(spark: SparkSession, source_dir: str) -> DataFrame:
