@@ -69,14 +69,16 @@ def build_leads(subscribers: DataFrame, tags: DataFrame, purchases: DataFrame) -
     Ids, emails and countries are kept exactly as stored.  The row count equals
     that of ``subscribers``.
     """
-    subs = type_subscribers(subscribers, flag_rejects=False)
-    counts = tag_counts(tags)
-    with_tags = subs.join(counts, "mailchimp_id", "left").withColumn(
+    return assemble_leads(type_subscribers(subscribers, flag_rejects=False), tag_counts(tags), purchases)
+
+
+def assemble_leads(typed_subscribers: DataFrame, counts: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Leads from typed subscribers, per-id tag counts and any table with purchase emails."""
+    with_tags = typed_subscribers.join(counts, "mailchimp_id", "left").withColumn(
         "tag_count", F.coalesce(F.col("tag_count"), F.lit(0).cast("bigint"))
     )
     leads = flag_buyers(with_tags, purchases)
-    ordered = [c for c in subs.columns] + ["tag_count", "made_purchase"]
-    return leads.select(ordered)
+    return leads.select(*typed_subscribers.columns, "tag_count", "made_purchase")
 
 
 def subscriber_purchases(subscribers: DataFrame, purchases: DataFrame) -> DataFrame:

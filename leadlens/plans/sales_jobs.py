@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.operators import sales
 from leadlens.sources import storage
-from leadlens.sources.csv_files import read_sales_csv
+from leadlens.sources.csv_files import read_sales_csv, split_parsed
 from leadlens.sources.tables import read_raw
 
 
@@ -53,11 +53,15 @@ def sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_sales_report(spark, _sales(spark, source_dir), storage.work_dir(spark, source_dir, "sales_report"))
 
 
-def ingest_sales_csv(spark: SparkSession, csv_path: str, quarantine_root: str) -> DataFrame:
-    """Read sales CSV files; lines that do not parse are written to a quarantine table."""
-    rows, rejects = read_sales_csv(spark, csv_path)
+def ingest_sales_csv(spark: SparkSession, csv_path: str, table_root: str, quarantine_root: str) -> DataFrame:
+    """Ingest sales CSV files into a table; lines that do not parse go to a quarantine table.
+
+    The parse is written once, then split, so the files are read a single time.
+    """
+    staged = spark.read.parquet(storage.write_version(read_sales_csv(spark, csv_path), f"{table_root}/_parsed"))
+    rows, rejects = split_parsed(staged)
     storage.write_version(rejects, quarantine_root)
-    return rows
+    return spark.read.parquet(storage.write_version(rows, table_root))
 
 
 SALES_OVER_TIME_SQL = """

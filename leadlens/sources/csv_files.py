@@ -36,17 +36,22 @@ def _reader(spark: SparkSession, schema: T.StructType):
     )
 
 
-def read_sales_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Parse sales CSV files with the declared schema.
-
-    Returns ``(rows, rejects)``: the parsed rows, and the raw text of lines
-    that do not parse (``line``, next to whatever did parse), to be
-    quarantined.  Every file's header is checked against the four column
-    names as the file is read; a file whose header differs fails the read,
-    naming the file and the column.
+def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Parse sales CSV files with the declared schema, keeping unparseable lines.
+
+    Returns the four sales columns plus ``_corrupt_record``, which holds the
+    raw text of a line that did not parse (null otherwise).  Every file's
+    header is checked against the four column names as the file is read; a
+    file whose header differs fails the read, naming the file and the column.
+    Spark only lets the corrupt-record column be queried on its own from a
+    materialised result, so callers write this frame before splitting it.
     """
     schema = T.StructType(list(RAW_SCHEMAS["sales_log"].fields) + [T.StructField(CORRUPT, T.StringType())])
-    parsed = _reader(spark, schema).csv(path)
+    return _reader(spark, schema).csv(path)
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(rows, rejects)`` of a materialised parse: good rows, and bad lines with their raw ``line``."""
     rows = parsed.where(F.col(CORRUPT).isNull()).select(*SALES_COLUMNS)
     rejects = parsed.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"), *SALES_COLUMNS)
     return rows, rejects
