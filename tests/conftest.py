@@ -6,20 +6,15 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
-from datetime import date, datetime
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from leadlens.sources.schemas import CRM_TABLES
+from support import assert_same_rows, data_root, duck
 
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+__all__ = ["assert_same_rows", "data_root", "duck"]
 
 
 @pytest.fixture(scope="session")
@@ -56,52 +51,3 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
-def duck(source_dir: str, sql: str) -> list[tuple]:
-    """Run reference SQL in DuckDB over the raw tables of a folder, registered under their names."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in CRM_TABLES:
-        path = os.path.join(source_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if isinstance(v, datetime):
-        return v.replace(tzinfo=None).isoformat()
-    if isinstance(v, date):
-        return v.isoformat()
-    if hasattr(v, "__int__") and not isinstance(v, (bool, int, str)):
-        return float(v)
-    return v
-
-
-def _sort_key(row):
-    return tuple((0, "") if v is None else (1, str(v)) for v in row)
-
-
-def normalise(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
-
-
-def assert_same_rows(spark_df, expected_rows, ordered: bool = False, rel: float = 1e-9):
-    """Compare a DataFrame with reference rows, as a multiset unless ``ordered``."""
-    got = [tuple(r) for r in spark_df.collect()]
-    if ordered:
-        got_n = [tuple(_norm(v) for v in r) for r in got]
-        exp_n = [tuple(_norm(v) for v in r) for r in expected_rows]
-    else:
-        got_n, exp_n = normalise(got), normalise(expected_rows)
-    assert len(got_n) == len(exp_n), f"{len(got_n)} rows, expected {len(exp_n)}"
-    for g, e in zip(got_n, exp_n):
-        assert len(g) == len(e)
-        for a, b in zip(g, e):
-            if isinstance(a, float) and isinstance(b, (int, float)):
-                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-6), (g, e)
-            else:
-                assert a == b, (g, e)

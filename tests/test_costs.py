@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_root, duck
+from support import assert_same_rows, data_root, duck
 from leadlens.operators import costs
 from leadlens.plans import cost_jobs as C
 

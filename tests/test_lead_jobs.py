@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from support import assert_same_rows, duck
 from leadlens.plans import lead_jobs as J
 
 CASES = [
@@ -33,7 +33,7 @@ CASES = [
 def test_job_matches_reference_sql(spark, name, job, sql, folder):
     import os
 
-    from conftest import data_root
+    from support import data_root
 
     source = os.path.join(data_root(), folder)
     ordered = name == "country_conversion_pareto"

@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_root, duck
+from support import assert_same_rows, data_root, duck
 from leadlens.operators import evaluation, propensity
 from leadlens.operators.sampling import stratified_folds, stratified_split
 from leadlens.plans import propensity_jobs as P

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_root, duck
+from support import assert_same_rows, data_root, duck
 from leadlens.plans import source_jobs as S
 from leadlens.sources.schemas import CRM_TABLES
 from leadlens.sources.tables import UnknownTableError, read_table_as_stored
