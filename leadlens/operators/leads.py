@@ -47,9 +47,11 @@ def flag_buyers(
     with a null email can never match; their join key is spread over the
     cluster by ``spread_key`` instead of piling every null into one partition.
     """
+    # The buyer side's spread key is 0 for every row, written so the optimizer
+    # cannot fold it into a constant and drop it from the join keys.
     buyers = buyer_emails(purchases, email).select(
         F.col(email).alias("_buyer_email"),
-        F.lit(0).cast("bigint").alias("_buyer_spread"),
+        (F.length(email).cast("bigint") * F.lit(0).cast("bigint")).alias("_buyer_spread"),
         F.lit(1).alias("_bought"),
     )
     spread = F.when(F.col(email).isNull(), F.xxhash64(spread_key)).otherwise(F.lit(0).cast("bigint"))
