@@ -267,15 +267,18 @@ def _fit_logistic(x, y, w, reg: float, iterations: int = 50):
     penalty[0] = 0.0
 
     def loss(b):
-        z = x @ b
+        z = np.clip(x @ b, -500.0, 500.0)
         return float((w * (np.logaddexp(0.0, z) - y * z)).sum() / total + 0.5 * (penalty * b * b).sum())
 
     current = loss(beta)
     for _ in range(iterations):
-        p = 1.0 / (1.0 + np.exp(-(x @ beta)))
+        p = 1.0 / (1.0 + np.exp(-np.clip(x @ beta, -500.0, 500.0)))
         grad = x.T @ (w * (p - y)) / total + penalty * beta
         hess = (x * (w * p * (1 - p))[:, None]).T @ x / total + np.diag(penalty) + 1e-10 * np.eye(x.shape[1])
-        step = np.linalg.solve(hess, grad)
+        try:
+            step = np.linalg.solve(hess, grad)
+        except np.linalg.LinAlgError:
+            step = np.linalg.lstsq(hess, grad, rcond=None)[0]
         scale = 1.0
         while scale > 1e-4:
             candidate = beta - scale * step
@@ -313,7 +316,7 @@ def _held_out_scores(frame):
                     "fold": fold,
                     LABEL: frame.loc[held, LABEL].to_numpy(),
                     WEIGHT: frame.loc[held, WEIGHT].to_numpy(),
-                    "prediction_score_1": 1.0 / (1.0 + np.exp(-(x[held] @ beta))),
+                    "prediction_score_1": 1.0 / (1.0 + np.exp(-np.clip(x[held] @ beta, -500.0, 500.0))),
                 }
             )
         )
