@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.operators.typed import type_purchases, type_subscribers
-from leadlens.sources.tables import conform
+from leadlens.sources.tables import check_columns, conform
 
 
 def tag_counts(tags: DataFrame, key: str = "mailchimp_id", tag: str = "tag") -> DataFrame:
@@ -49,6 +49,7 @@ def flag_buyers(
     """
     # The buyer side's spread key is 0 for every row, written so the optimizer
     # cannot fold it into a constant and drop it from the join keys.
+    check_columns(purchases, [email], "purchases")
     buyers = buyer_emails(purchases, email).select(
         F.col(email).alias("_buyer_email"),
         (F.length(email).cast("bigint") * F.lit(0).cast("bigint")).alias("_buyer_spread"),

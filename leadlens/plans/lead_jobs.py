@@ -38,6 +38,11 @@ def lead_table_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def lead_table_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscribers whose rating or opt-in time cannot be typed, with their raw values."""
+    return typed.subscriber_rejects(raw(spark, source_dir, "subscribers"))
+
+
 def country_conversion_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which countries the buyers come from; the report is also written as a table."""
     report = kpis.conversion_pareto(leads_of(spark, source_dir), by="country_code")
@@ -255,3 +260,12 @@ SELECT s.mailchimp_id, s.user_email,
             THEN CAST(try_strptime(substr(p.purchased_at, 1, 10), '%Y-%m-%d') AS DATE) END AS purchased_at
 FROM subscribers s JOIN purchases p ON s.user_email = p.user_email
 """
+
+LEAD_TABLE_REJECTS_SQL = """
+SELECT mailchimp_id, user_email, member_rating, optin_time, country_code
+FROM subscribers
+WHERE (member_rating IS NOT NULL AND NOT (member_rating IN (1, 2, 3, 4, 5)))
+   OR (optin_time IS NOT NULL AND NOT (
+         regexp_full_match(optin_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
+         AND try_strptime(substr(optin_time, 1, 10), '%Y-%m-%d') IS NOT NULL))
+"""

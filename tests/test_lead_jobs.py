@@ -9,6 +9,7 @@ from leadlens.plans import lead_jobs as J
 
 CASES = [
     ("lead_table_build", J.lead_table_build, J.LEAD_TABLE_SQL),
+    ("lead_table_rejects", J.lead_table_rejects, J.LEAD_TABLE_REJECTS_SQL),
     ("country_conversion_pareto", J.country_conversion_pareto, J.COUNTRY_CONVERSION_PARETO_SQL),
     ("purchase_rate", J.purchase_rate, J.PURCHASE_RATE_SQL),
     ("tag_frequency", J.tag_frequency, J.TAG_FREQUENCY_SQL),
