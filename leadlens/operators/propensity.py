@@ -34,12 +34,14 @@ from leadlens.operators.evaluation import metric_columns, rank_auc
 LABEL = "made_purchase"
 WEIGHT = "weight"
 
-# Settings of the untuned model.
+# Settings of the untuned model.  Without standardization the L2 penalty acts on
+# the raw one-hot coefficients, so countries with few leads are shrunk towards
+# the common level instead of being scaled up by their small spread.
 DEFAULT_PARAMS: dict[str, float | int | bool] = {
-    "regParam": 0.01,
+    "regParam": 0.05,
     "elasticNetParam": 0.0,
     "maxIter": 100,
-    "standardization": True,
+    "standardization": False,
 }
 
 

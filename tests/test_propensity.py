@@ -122,3 +122,15 @@ def test_tuning_marks_one_best_setting(spark, sf001):
     best = max(rows, key=lambda r: (r.mean_auc, -r.setting_id))
     assert best.best and 0.0 <= best.mean_auc <= 1.0
     assert all("regParam=" in r.params for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_holdout_auc_bar_on_small_and_odd_tables(spark, folder):
+    import tempfile
+
+    source = os.path.join(data_root(), folder)
+    summary, _ = P.train_and_save(spark, leads_of(spark, source), tempfile.mkdtemp(prefix="leadlens-model-", dir="/tmp"))
+    row = summary.collect()[0]
+    test = P.split_leads(leads_of(spark, source)).where("split = 'test'")
+    baseline = evaluation.rank_auc(test, "member_rating", "made_purchase", nulls_lowest=True).collect()[0].auc
+    assert row.test_auc >= baseline - 0.02
