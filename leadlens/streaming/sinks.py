@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadlens.sources.storage import path_exists
+from leadlens.sources.storage import latest_version, path_exists, write_version
 
 
 class BatchFolderSink:
@@ -41,22 +41,38 @@ class KeyedUpsertSink(BatchFolderSink):
 
     Each batch holds the new full values of the keys it changed (as an
     ``update``-mode aggregation emits them); the current table keeps, per key,
-    the row from the latest batch.
+    the row from the latest batch.  ``compact`` folds all batches so far into
+    a base version next to the batch folders, so reads only combine that base
+    with newer batches (selected by partition pruning) and stay bounded by the
+    key count rather than the stream's history.
     """
 
     def __init__(self, root: str, keys: Sequence[str]):
         super().__init__(root)
         self.keys = list(keys)
+        self.base_root = f"{self.root}_compacted"
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        changes = self.read(spark)
-        values = [c for c in changes.columns if c not in self.keys and c != "batch"]
+    def _latest_per_key(self, rows: DataFrame) -> DataFrame:
         latest = Window.partitionBy(*self.keys).orderBy(F.col("batch").desc())
-        return (
-            changes.withColumn("_latest", F.row_number().over(latest))
-            .where(F.col("_latest") == 1)
-            .select(*self.keys, *values)
-        )
+        return rows.withColumn("_latest", F.row_number().over(latest)).where(F.col("_latest") == 1).drop("_latest")
+
+    def _with_batch(self, spark: SparkSession) -> DataFrame:
+        base_path = latest_version(spark, self.base_root)
+        changes = self.read(spark)
+        if base_path is None:
+            return self._latest_per_key(changes)
+        base = spark.read.parquet(base_path)
+        upto = base.agg(F.max("batch")).collect()[0][0]
+        newer = changes.where(F.col("batch") > F.lit(upto)) if upto is not None else changes
+        return self._latest_per_key(base.unionByName(newer.select(*base.columns)))
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        rows = self._with_batch(spark)
+        return rows.select(*self.keys, *[c for c in rows.columns if c not in self.keys and c != "batch"])
+
+    def compact(self, spark: SparkSession) -> str:
+        """Write the current rows, with the batch each came from, as a new base version."""
+        return write_version(self._with_batch(spark), self.base_root)
 
 
 def run_available(query_builder, checkpoint: str, sink_write, output_mode: str = "append"):

@@ -126,3 +126,14 @@ def test_csv_ingest_quarantines_bad_lines_and_checks_headers(spark):
         out.write("sales_date,amount,region,product\n2023-01-01,1,N,P\n")
     with pytest.raises(Exception, match="header"):
         ingest_sales_csv(spark, f"{folder}/bad.csv", f"{folder}/table2", f"{folder}/quarantine2")
+
+
+def test_compaction_keeps_the_current_view(spark):
+    sink = KeyedUpsertSink(fresh() + "/sink", ["k"])
+    sink.write(spark.createDataFrame([(1, 10), (2, 20)], "k int, n bigint"), 0)
+    sink.write(spark.createDataFrame([(1, 11)], "k int, n bigint"), 1)
+    sink.compact(spark)
+    sink.write(spark.createDataFrame([(2, 21), (3, 30)], "k int, n bigint"), 2)
+    assert sorted(map(tuple, sink.current(spark).collect())) == [(1, 11), (2, 21), (3, 30)]
+    sink.compact(spark)
+    assert sorted(map(tuple, sink.current(spark).collect())) == [(1, 11), (2, 21), (3, 30)]
