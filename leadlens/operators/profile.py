@@ -203,7 +203,8 @@ def associations(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
     Two numerics: Pearson correlation over rows where both are present.
     Category and numeric: correlation ratio (square root of between-group
     over total sum of squares of the numeric; null category is a group).
-    Two categories are not measured.  Values are null when undefined.
+    Two categories: symmetric uncertainty coefficient.  Values are null when
+    undefined.
     """
     spark = df.sparkSession
     results: list[tuple[str, str, str, float | None]] = []
@@ -220,12 +221,12 @@ def associations(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
     totals = [F.count(F.col(x)).alias(f"n_{x}") for x in numeric] + [
         F.var_pop(F.col(x).cast("double")).alias(f"v_{x}") for x in numeric
     ]
-    overall = df.agg(*pearson_aggs, *totals).collect()[0]
+    overall = df.agg(*pearson_aggs, *totals).collect()[0] if numeric else {}
     for idx, (a, b) in enumerate(pairs):
         v = overall[f"p{idx}"]
         a, b = sorted((a, b))
         results.append((a, b, "pearson", None if v is None or math.isnan(v) else float(v)))
-    for cat in categorical:
+    for cat in categorical if numeric else []:
         groups = df.groupBy(cat).agg(
             *[F.count(F.col(x)).alias(f"n_{x}") for x in numeric],
             *[F.avg(F.col(x).cast("double")).alias(f"m_{x}") for x in numeric],
@@ -243,10 +244,39 @@ def associations(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
                 value = math.sqrt(max(between, 0.0) / (n * var))
             a, b = sorted((cat, x))
             results.append((a, b, "correlation_ratio", value))
+    for i, a in enumerate(categorical):
+        for b in categorical[i + 1 :]:
+            first, second = sorted((a, b))
+            results.append((first, second, "uncertainty", uncertainty_coefficient(df, a, b)))
     results.sort(key=lambda r: (r[0], r[1]))
     return spark.createDataFrame(results, "col_a string, col_b string, kind string, value double")
 
 
+def _entropy(counts: DataFrame, total: int) -> Column:
+    p = F.col("n") / F.lit(float(total))
+    return F.coalesce(F.sum(-p * F.log(p)), F.lit(0.0))
+
+
+def uncertainty_coefficient(df: DataFrame, a: str, b: str) -> float | None:
+    """Symmetric uncertainty of two categories: ``2 * I(a; b) / (H(a) + H(b))``, null category included.
+
+    Entropies come from grouped counts: pairs first, then each side from the
+    pair counts, so the table is scanned once.  Null when both entropies are 0.
+    """
+    pairs = df.groupBy(a, b).agg(F.count(F.lit(1)).alias("n")).cache()
+    total = pairs.agg(F.sum("n")).collect()[0][0] or 0
+    if total == 0:
+        pairs.unpersist()
+        return None
+    h_ab = pairs.agg(_entropy(pairs, total)).collect()[0][0]
+    h_a = pairs.groupBy(a).agg(F.sum("n").alias("n")).agg(_entropy(pairs, total)).collect()[0][0]
+    h_b = pairs.groupBy(b).agg(F.sum("n").alias("n")).agg(_entropy(pairs, total)).collect()[0][0]
+    pairs.unpersist()
+    if h_a + h_b <= 0:
+        return None
+    return max(0.0, 2.0 * (h_a + h_b - h_ab) / (h_a + h_b))
+
+
 def table_preview(df: DataFrame, examples: int = 5) -> DataFrame:
     """Row count, column types and a few example values per column, in schema order."""
     spark = df.sparkSession

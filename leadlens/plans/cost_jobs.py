@@ -53,7 +53,7 @@ def country_segment_costs(spark: SparkSession, source_dir: str) -> DataFrame:
     return costs.country_costs(leads_of(spark, source_dir))
 
 
-# Reference SQL (DuckDB dialect).  Totals are summed month by month here, an
+# Expected-result SQL (DuckDB dialect).  Totals are summed month by month here, an
 # independent check of the closed form the jobs use.
 
 SEGMENT_PARAMETERS_SQL = """

@@ -130,7 +130,7 @@ def subscriber_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
     return leads.subscriber_purchases(raw(spark, source_dir, "subscribers"), raw(spark, source_dir, "purchases"))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered under their own
+# Expected-result SQL (DuckDB dialect) over the raw tables registered under their own
 # names; each states what the job of the same name returns.
 
 LEADS_SQL = """

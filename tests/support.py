@@ -1,4 +1,4 @@
-"""Helpers shared by the tests: reference SQL in DuckDB and row comparison."""
+"""Helpers shared by the tests: expected-result SQL in DuckDB and row comparison."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ def data_root() -> str:
 
 
 def duck(source_dir: str, sql: str) -> list[tuple]:
-    """Run reference SQL in DuckDB over the raw tables of a folder, registered under their names."""
+    """Run expected-result SQL in DuckDB over the raw tables of a folder, registered under their names."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in CRM_TABLES:
@@ -49,7 +49,7 @@ def normalise(rows) -> list[tuple]:
 
 
 def assert_same_rows(spark_df, expected_rows, ordered: bool = False, rel: float = 1e-9):
-    """Compare a DataFrame with reference rows, as a multiset unless ``ordered``."""
+    """Compare a DataFrame with expected rows, as a multiset unless ``ordered``."""
     got = [tuple(r) for r in spark_df.collect()]
     if ordered:
         got_n = [tuple(_norm(v) for v in r) for r in got]

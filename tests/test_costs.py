@@ -1,4 +1,4 @@
-"""Cost jobs: reference SQL (month-by-month sums) and parity values of the cost model."""
+"""Cost jobs: expected-result SQL (month-by-month sums) and parity values of the cost model."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, name, job, sql, folder):
+def test_job_matches_expected_sql(spark, name, job, sql, folder):
     source = os.path.join(data_root(), folder)
     assert_same_rows(job(spark, source), duck(source, sql), rel=1e-9)
 

@@ -1,4 +1,4 @@
-"""Lead table and conversion KPIs against their reference SQL, on sf0.01 and the odd tables."""
+"""Lead table and conversion KPIs against their expected-result SQL, on sf0.01 and the odd tables."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, name, job, sql, folder):
+def test_job_matches_expected_sql(spark, name, job, sql, folder):
     import os
 
     from support import data_root

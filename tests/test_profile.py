@@ -1,4 +1,4 @@
-"""Profiles of the lead table against reference SQL, and bounds of the approximate forms."""
+"""Profiles of the lead table against expected-result SQL, and bounds of the approximate forms."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, name, job, sql, folder):
+def test_job_matches_expected_sql(spark, name, job, sql, folder):
     source = os.path.join(data_root(), folder)
     assert_same_rows(job(spark, source), duck(source, sql), rel=1e-7)
 
@@ -56,3 +56,16 @@ def test_preview_lists_every_column(spark, sf001):
                                              "country_code", "tag_count", "made_purchase"]
     assert rows[2].data_type == "tinyint" and rows[0].row_count == 15001
     assert all(len(r.examples.split(", ")) <= 5 for r in rows)
+
+
+def test_uncertainty_coefficient_bounds(spark):
+    from leadlens.operators.profile import associations, uncertainty_coefficient
+
+    # Made-up categories: b copies a, c is independent of a, d is constant.
+    rows = [(x, x, y, "k") for x in ("p", "q", None) for y in ("u", "v")]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string")
+    assert uncertainty_coefficient(df, "a", "b") == pytest.approx(1.0)
+    assert uncertainty_coefficient(df, "a", "c") == pytest.approx(0.0, abs=1e-12)
+    assert uncertainty_coefficient(df.select("d", "d"), "d", "d") is None
+    kinds = {(r.col_a, r.col_b): r.kind for r in associations(df, numeric=[], categorical=["a", "b", "c"]).collect()}
+    assert kinds == {("a", "b"): "uncertainty", ("a", "c"): "uncertainty", ("b", "c"): "uncertainty"}

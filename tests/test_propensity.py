@@ -1,4 +1,4 @@
-"""Split, rating baselines and the propensity model: reference SQL where it exists, properties elsewhere."""
+"""Split, rating baselines and the propensity model: expected-result SQL where it exists, properties elsewhere."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ from leadlens.plans.lead_jobs import leads_of
     ("rating_auc", P.rating_auc, P.RATING_AUC_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_rating_baselines_match_reference_sql(spark, name, job, sql, folder):
+def test_rating_baselines_match_expected_sql(spark, name, job, sql, folder):
     source = os.path.join(data_root(), folder)
     assert_same_rows(job(spark, source), duck(source, sql), rel=1e-9)
 

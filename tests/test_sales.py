@@ -1,4 +1,4 @@
-"""Sales jobs against reference SQL, plus properties of the seeded sample and the report."""
+"""Sales jobs against expected-result SQL, plus properties of the seeded sample and the report."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, name, job, sql, ordered, folder):
+def test_job_matches_expected_sql(spark, name, job, sql, ordered, folder):
     source = os.path.join(data_root(), folder)
     assert_same_rows(job(spark, source), duck(source, sql), ordered=ordered)
 

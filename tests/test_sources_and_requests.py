@@ -36,7 +36,7 @@ def test_raw_read_rejects_other_names(spark, sf001, name):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_request_validation_matches_reference_sql(spark, folder):
+def test_request_validation_matches_expected_sql(spark, folder):
     source = os.path.join(data_root(), folder)
     assert_same_rows(S.scoring_request_validation(spark, source), duck(source, S.SCORING_REQUEST_VALIDATION_SQL))
 
