@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadlens.operators.kpis import distinct_counts
+from leadlens.operators.kpis import EXACT_RECOUNT_BELOW
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -37,19 +37,32 @@ def _stack(pairs: list[tuple[str, Column]], alias: str) -> Column:
 def profile_columns(df: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Per column: Spark type name, rows, nulls and distinct non-null values.
 
+    Row, null and distinct counts come from one aggregation pass.
     ``approximate`` estimates distinct counts with HyperLogLog (relative error
-    ``rsd``); small counts are then recounted exactly.
+    ``rsd``); columns with small estimates are then recounted exactly, which
+    is cheap because few distinct values mean few groups.
     """
     spark = df.sparkSession
     cols = df.columns
-    counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c)).alias(c) for c in cols]).collect()[0]
-    distinct = distinct_counts(df, cols, approximate=approximate, rsd=rsd)
-    rows = [
-        (c, df.schema[c].dataType.simpleString(), int(counts["_rows"]), int(counts["_rows"]) - int(counts[c]), distinct[c])
-        for c in cols
+    distinct = (lambda c: F.approx_count_distinct(c, rsd)) if approximate else F.count_distinct
+    row = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count(F.col(c)).alias(f"n_{i}") for i, c in enumerate(cols)],
+        *[distinct(F.col(c)).alias(f"d_{i}") for i, c in enumerate(cols)],
+    ).collect()[0]
+    counts = {c: int(row[f"d_{i}"]) for i, c in enumerate(cols)}
+    if approximate:
+        small = [c for c in cols if counts[c] < EXACT_RECOUNT_BELOW]
+        if small:
+            exact = df.agg(*[F.count_distinct(F.col(c)).alias(f"d_{i}") for i, c in enumerate(small)]).collect()[0]
+            counts.update({c: int(exact[f"d_{i}"]) for i, c in enumerate(small)})
+    rows = int(row["_rows"])
+    out = [
+        (c, df.schema[c].dataType.simpleString(), rows, rows - int(row[f"n_{i}"]), counts[c])
+        for i, c in enumerate(cols)
     ]
     return spark.createDataFrame(
-        rows, "column_name string, data_type string, row_count bigint, null_count bigint, distinct_count bigint"
+        out, "column_name string, data_type string, row_count bigint, null_count bigint, distinct_count bigint"
     )
 
 

@@ -39,3 +39,20 @@ def test_job_matches_expected_sql(spark, name, job, sql, folder):
     source = os.path.join(data_root(), folder)
     ordered = name == "country_conversion_pareto"
     assert_same_rows(job(spark, source), duck(source, sql), ordered=ordered)
+
+
+def test_approximate_counts_stay_within_bounds(spark, sf001):
+    from leadlens.plans.lead_jobs import LEADS_SQL
+
+    row = J.approx_buyer_count(spark, sf001).collect()[0]
+    exact_buyers = duck(sf001, "SELECT COUNT(DISTINCT user_email) FROM purchases")[0][0]
+    exact_list = duck(sf001, "SELECT COUNT(DISTINCT user_email) FROM subscribers")[0][0]
+    for got, exact in ((row.buyer_emails, exact_buyers), (row.list_emails, exact_list)):
+        assert got == exact if exact < 100 else abs(got - exact) <= 0.05 * exact
+    approx = {r.made_purchase: r for r in J.approx_engagement_by_outcome(spark, sf001).collect()}
+    for flag, r in approx.items():
+        values = sorted(v for (v,) in duck(sf001, LEADS_SQL + f"SELECT tag_count FROM leads WHERE made_purchase = {flag}"))
+        n = len(values)
+        assert r["count"] == n and r.median_tag_count in values
+        ranks = [i for i, v in enumerate(values) if v == r.median_tag_count]
+        assert min(abs(i - (n - 1) / 2) for i in ranks) <= 0.01 * n + 0.5
