@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -59,18 +61,20 @@ def train_and_save(spark: SparkSession, leads: DataFrame, model_root: str, param
     path.  The saved model is reloaded and must score the training cells
     exactly as the fitted one does.
     """
-    cells = propensity.feature_cells(split_leads(leads), extra_keys=["split"]).cache()
+    cells = propensity.feature_cells(split_leads(leads), extra_keys=["split"]).coalesce(1).cache()
     train_cells = cells.where(F.col("split") == "train").drop("split")
     test_cells = cells.where(F.col("split") == "test").drop("split")
-    holdout_model = propensity.fit_cells(train_cells, params)
-    scored_test = propensity.score(holdout_model, test_cells, keep=[propensity.LABEL, propensity.WEIGHT])
-    test_auc = evaluation.rank_auc(scored_test, "prediction_score_1", propensity.LABEL, weight=propensity.WEIGHT).collect()[0]["auc"]
-    sizes = {r["split"]: int(r["n"]) for r in cells.groupBy("split").agg(F.sum(propensity.WEIGHT).alias("n")).collect()}
-
     every_cell = cells.groupBy("member_rating", "country_code", propensity.LABEL).agg(
         F.sum(propensity.WEIGHT).alias(propensity.WEIGHT)
     )
-    final = propensity.fit_cells(every_cell, params)
+    # The holdout model and the final model are independent fits: run them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        holdout_fit = pool.submit(propensity.fit_cells, train_cells, params)
+        final_fit = pool.submit(propensity.fit_cells, every_cell, params)
+        holdout_model, final = holdout_fit.result(), final_fit.result()
+    scored_test = propensity.score(holdout_model, test_cells, keep=[propensity.LABEL, propensity.WEIGHT])
+    test_auc = evaluation.rank_auc(scored_test, "prediction_score_1", propensity.LABEL, weight=propensity.WEIGHT).collect()[0]["auc"]
+    sizes = {r["split"]: int(r["n"]) for r in cells.groupBy("split").agg(F.sum(propensity.WEIGHT).alias("n")).collect()}
     path = save_model(spark, final, model_root)
     reloaded = PipelineModel.load(path)
     before = propensity.score(final, every_cell, keep=["member_rating", "country_code", propensity.LABEL])
