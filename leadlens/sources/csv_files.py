@@ -55,3 +55,14 @@ def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = parsed.where(F.col(CORRUPT).isNull()).select(*SALES_COLUMNS)
     rejects = parsed.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"), *SALES_COLUMNS)
     return rows, rejects
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """A CSV table with a header line: typed by ``schema`` when given, else by inference.
+
+    Inference costs an extra pass over the files; declare the schema for
+    large inputs.
+    """
+    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)

@@ -54,3 +54,24 @@ def test_request_rating_rules(spark):
         (None, "invalid_rating"), (None, "invalid_rating"), (None, "invalid_rating"), (None, "invalid_rating"),
         (None, "invalid_rating"), (None, "ok"),
     ]
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path):
+    from leadlens.__main__ import jobs, main
+
+    assert {"country_conversion_pareto", "segment_cost_grid_sweep", "lead_scores"} <= set(jobs())
+    out = str(tmp_path / "pareto")
+    assert main(["purchase_rate", sf0001, out, "--format", "json"]) == 0
+    assert spark.read.json(out).count() == 1
+
+
+def test_csv_table_reader_infers_or_declares_types(spark, tmp_path):
+    from leadlens.sources.csv_files import read_csv_table
+
+    path = tmp_path / "sales.csv"
+    # Made-up sales rows in the dashboard's CSV layout.
+    path.write_text('sales_date,sales_amount,region,product\r\n2023-01-01,100,North,"Product A"\r\n2023-01-02,250,South,"Product, B"\r\n')
+    inferred = read_csv_table(spark, str(path))
+    assert dict(inferred.dtypes)["sales_amount"] in ("int", "bigint")
+    declared = read_csv_table(spark, str(path), "sales_date date, sales_amount bigint, region string, product string")
+    assert [r.product for r in declared.orderBy("sales_date").collect()] == ["Product A", "Product, B"]
