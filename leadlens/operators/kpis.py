@@ -35,11 +35,11 @@ def conversion_pareto(leads: DataFrame, by: str = "country_code", flag: str = "m
     """Which groups the buyers come from, largest share first.
 
     Columns: ``position``, the key, ``total_purchases``, ``total_subscribers``,
-    ``<key>_purchase_rate`` naming is fixed to ``country_purchase_rate`` for the
-    country key, ``total_purchase_rate`` (share of all buyers, percent) and
-    ``cumulative_purchase_rate`` (running share).  Ties are broken by key,
-    nulls last.  The running share accumulates buyer counts and divides last,
-    so the last row is exactly 100.
+    the group's own rate (``country_purchase_rate`` for countries,
+    ``<key>_purchase_rate`` otherwise), ``total_purchase_rate`` (share of all
+    buyers, percent) and ``cumulative_purchase_rate`` (running share).  Ties
+    are broken by key, nulls last.  The running share accumulates buyer counts
+    and divides last, so the last row is exactly 100.
     """
     rate_name = "country_purchase_rate" if by == "country_code" else f"{by}_purchase_rate"
     per_group = conversion_by(leads, by, flag=flag).withColumnRenamed("purchase_rate", rate_name)
@@ -119,3 +119,30 @@ def distinct_counts(df: DataFrame, columns: list[str], approximate: bool = False
         exact = df.agg(*[F.count_distinct(c).alias(c) for c in small]).collect()[0]
         counts.update({c: int(exact[c]) for c in small})
     return counts
+
+
+def tag_conversion_lift(leads: DataFrame, tags: DataFrame, flag: str = "made_purchase") -> DataFrame:
+    """Per tag: buyer rate of the leads carrying it against the leads without it, and their ratio.
+
+    ``lift`` = tagged rate / untagged rate (null when the untagged rate is 0).
+    The list totals are two numbers from one aggregation; the per-tag counts
+    come from ``conversion_by_tag``, so no lead is ever paired with a tag it
+    does not carry.
+    """
+    totals = leads.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(flag), F.lit(0)).alias("b")).collect()[0]
+    n, b = int(totals["n"]), int(totals["b"])
+    per_tag = conversion_by_tag(leads, tags, flag)
+    untagged = F.lit(n) - F.col("tagged_subscribers")
+    untagged_buyers = F.lit(b) - F.col("buyers")
+    tagged_rate = F.col("purchase_rate")
+    untagged_rate = percent(untagged_buyers, untagged)
+    return per_tag.select(
+        "tag",
+        "tagged_subscribers",
+        "buyers",
+        tagged_rate.alias("tagged_purchase_rate"),
+        untagged.cast("bigint").alias("untagged_subscribers"),
+        untagged_buyers.cast("bigint").alias("untagged_buyers"),
+        untagged_rate.alias("untagged_purchase_rate"),
+        F.try_divide(tagged_rate, untagged_rate).alias("lift"),
+    )

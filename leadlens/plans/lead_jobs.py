@@ -82,6 +82,11 @@ def conversion_by_tag(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.conversion_by_tag(leads_of(spark, source_dir), raw(spark, source_dir, "tags"))
 
 
+def tag_conversion_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which tags go with purchase: buyer rate with the tag against without it."""
+    return kpis.tag_conversion_lift(leads_of(spark, source_dir), raw(spark, source_dir, "tags"))
+
+
 def approx_buyer_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct buyer emails and list emails (exact when small)."""
     buyers = kpis.distinct_counts(raw(spark, source_dir, "purchases"), ["user_email"], approximate=True)
@@ -269,3 +274,17 @@ WHERE (member_rating IS NOT NULL AND NOT (member_rating IN (1, 2, 3, 4, 5)))
          regexp_full_match(optin_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
          AND try_strptime(substr(optin_time, 1, 10), '%Y-%m-%d') IS NOT NULL))
 """
+
+TAG_CONVERSION_LIFT_SQL = LEADS_SQL + """,
+pairs AS (SELECT DISTINCT mailchimp_id, tag FROM tags WHERE tag IS NOT NULL),
+per_tag AS (
+  SELECT p.tag, COUNT(*) AS tagged, SUM(l.made_purchase) AS buyers
+  FROM pairs p JOIN leads l ON p.mailchimp_id = l.mailchimp_id GROUP BY p.tag),
+totals AS (SELECT COUNT(*) AS n, SUM(made_purchase) AS b FROM leads)
+SELECT tag, tagged AS tagged_subscribers, CAST(buyers AS BIGINT) AS buyers,
+       100.0 * buyers / tagged AS tagged_purchase_rate,
+       CAST(n - tagged AS BIGINT) AS untagged_subscribers, CAST(b - buyers AS BIGINT) AS untagged_buyers,
+       100.0 * (b - buyers) / NULLIF(n - tagged, 0) AS untagged_purchase_rate,
+       (100.0 * buyers / tagged) / NULLIF(100.0 * (b - buyers) / NULLIF(n - tagged, 0), 0) AS lift
+FROM per_tag CROSS JOIN totals
+"""

@@ -18,6 +18,7 @@ CASES = [
     ("conversion_by_optin_month", J.conversion_by_optin_month, J.CONVERSION_BY_OPTIN_MONTH_SQL),
     ("conversion_by_tag_count", J.conversion_by_tag_count, J.CONVERSION_BY_TAG_COUNT_SQL),
     ("conversion_by_tag", J.conversion_by_tag, J.CONVERSION_BY_TAG_SQL),
+    ("tag_conversion_lift", J.tag_conversion_lift, J.TAG_CONVERSION_LIFT_SQL),
     ("typed_subscribers", J.typed_subscribers, J.TYPED_SUBSCRIBERS_SQL),
     ("typed_tags", J.typed_tags, J.TYPED_TAGS_SQL),
     ("typed_purchases", J.typed_purchases, J.TYPED_PURCHASES_SQL),
