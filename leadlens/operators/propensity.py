@@ -36,11 +36,13 @@ WEIGHT = "weight"
 
 # Settings of the untuned model.  Without standardization the L2 penalty acts on
 # the raw one-hot coefficients, so countries with few leads are shrunk towards
-# the common level instead of being scaled up by their small spread.
+# the common level instead of being scaled up by their small spread.  Beyond
+# about 30 optimizer steps only those rare-country coefficients still move, and
+# holdout AUC changes in the third decimal while each step costs a Spark job.
 DEFAULT_PARAMS: dict[str, float | int | bool] = {
     "regParam": 0.05,
     "elasticNetParam": 0.0,
-    "maxIter": 100,
+    "maxIter": 30,
     "standardization": False,
 }
 
