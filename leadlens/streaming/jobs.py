@@ -23,6 +23,7 @@ from leadlens.functions.parsing import parse_star_rating
 from leadlens.operators import propensity
 from leadlens.operators.requests import parse_requests
 from leadlens.sources.schemas import RAW_SCHEMAS
+from leadlens.sources import storage
 from leadlens.sources.storage import path_exists
 from leadlens.streaming.sinks import BatchFolderSink, KeyedUpsertSink, run_available
 
@@ -85,6 +86,22 @@ def current_buyer_flags(spark: SparkSession, subscribers: DataFrame, sink: Batch
     )
 
 
+def upsert_buyer_flags(spark: SparkSession, leads_root: str, flags: DataFrame) -> str:
+    """Write a new lead-table version whose purchase flags include the streamed ones.
+
+    A flag only ever turns on: the new flag is the larger of the table's and
+    the stream's.  Returns the new version's path.
+    """
+    leads = storage.read_latest(spark, leads_root)
+    columns = leads.columns
+    updated = (
+        leads.join(flags.select("mailchimp_id", F.col("made_purchase").alias("_streamed")), "mailchimp_id", "left")
+        .withColumn("made_purchase", F.greatest("made_purchase", F.coalesce("_streamed", F.lit(0))).cast("int"))
+        .select(*columns)
+    )
+    return storage.write_version(updated, leads_root)
+
+
 def _deduplicated_requests(spark: SparkSession, source: str, lateness: str | None) -> DataFrame:
     parsed = parse_requests(arrivals(spark, source, "scoring_requests"))
     if lateness is None:

@@ -137,3 +137,14 @@ def test_compaction_keeps_the_current_view(spark):
     assert sorted(map(tuple, sink.current(spark).collect())) == [(1, 11), (2, 21), (3, 30)]
     sink.compact(spark)
     assert sorted(map(tuple, sink.current(spark).collect())) == [(1, 11), (2, 21), (3, 30)]
+
+
+def test_flag_upsert_only_turns_flags_on(spark):
+    from leadlens.sources import storage
+
+    root = fresh() + "/leads"
+    # Made-up lead rows: id 1 already a buyer, id 2 not yet, id 3 never.
+    storage.write_version(spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "mailchimp_id bigint, made_purchase int"), root)
+    flags = spark.createDataFrame([(1, 0), (2, 1), (3, 0)], "mailchimp_id bigint, made_purchase int")
+    jobs.upsert_buyer_flags(spark, root, flags)
+    assert sorted(map(tuple, storage.read_latest(spark, root).collect())) == [(1, 1), (2, 1), (3, 0)]
