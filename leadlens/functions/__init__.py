@@ -14,7 +14,7 @@ from leadlens.functions.costs import (
     geometric_total,
     resolved_parameter,
 )
-from leadlens.functions.hashing import stable_hash, unsigned_bucket
+from leadlens.functions.hashing import stable_hash, unsigned_order_key
 
 __all__ = [
     "COST_DEFAULTS",
@@ -28,6 +28,6 @@ __all__ = [
     "request_rating_is_invalid",
     "resolved_parameter",
     "stable_hash",
-    "unsigned_bucket",
+    "unsigned_order_key",
     "whole_number",
 ]

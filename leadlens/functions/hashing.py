@@ -12,11 +12,6 @@ def stable_hash(key: Column | str, seed: int) -> Column:
     return F.xxhash64(k, F.lit(int(seed)).cast("bigint"))
 
 
-def unsigned_bucket(hash_value: Column, bits: int) -> Column:
-    """The top ``bits`` bits of a 64-bit hash read as unsigned: ordered like the hash as unsigned."""
-    return F.shiftrightunsigned(hash_value, 64 - bits).cast("int")
-
-
 def unsigned_order_key(hash_value: Column) -> Column:
     """A signed long that orders like ``hash_value`` read as an unsigned 64-bit number."""
     return hash_value.bitwiseXOR(F.lit(-(2**63)).cast("bigint"))

@@ -11,7 +11,6 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from leadlens.sources.schemas import CRM_TABLES, RAW_SCHEMAS, REQUIRED_COLUMNS
 
@@ -57,10 +56,6 @@ def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(source_dir, table)), table)
 
 
-def read_raw_tables(spark: SparkSession, source_dir: str, *tables: str) -> list[DataFrame]:
-    return [read_raw(spark, source_dir, t) for t in tables]
-
-
 def list_tables(spark: SparkSession, source_dir: str, known: tuple[str, ...] = CRM_TABLES) -> DataFrame:
     """Names of the CRM tables present in a source folder, one row each.
 
@@ -103,6 +98,3 @@ def read_table_as_stored(spark: SparkSession, source_dir: str, table: str) -> Da
     """Every row and column of a named table exactly as stored, after validating the name."""
     return spark.read.parquet(table_path(source_dir, validate_table_name(spark, source_dir, table)))
 
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
