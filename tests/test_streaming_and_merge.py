@@ -148,3 +148,29 @@ def test_flag_upsert_only_turns_flags_on(spark):
     flags = spark.createDataFrame([(1, 0), (2, 1), (3, 0)], "mailchimp_id bigint, made_purchase int")
     jobs.upsert_buyer_flags(spark, root, flags)
     assert sorted(map(tuple, storage.read_latest(spark, root).collect())) == [(1, 1), (2, 1), (3, 0)]
+
+
+def test_volume_counts_late_requests_unless_bounded(spark):
+    from datetime import datetime, timedelta
+
+    base = datetime(2024, 3, 10, 12, 0, 0)
+    schema = "request_id bigint, received_at timestamp, member_rating string, country_code string"
+    # Made-up requests: the second chunk brings one request nine days late and a redelivered copy.
+    first = spark.createDataFrame([(1, base, "4", "us"), (2, base + timedelta(minutes=5), "five", "de")], schema)
+    second = spark.createDataFrame(
+        [(3, base - timedelta(days=9), "2", "us"), (1, base, "4", "us"), (4, base + timedelta(hours=1), None, None)],
+        schema,
+    )
+    results = {}
+    for lateness in (None, "2 days"):
+        work = fresh()
+        for i, chunk in enumerate((first, second)):
+            chunk.write.parquet(f"{work}/in/chunk-{i}")
+            jobs.request_volume_stream(spark, f"{work}/in", f"{work}/sink", f"{work}/ckpt", lateness=lateness)
+        results[lateness] = {
+            (r.window_start, r.requests, r.invalid_ratings)
+            for r in KeyedUpsertSink(f"{work}/sink", ["window_start"]).current(spark).collect()
+        }
+    hour = base.replace(minute=0)
+    assert results[None] == {(hour, 2, 1), (hour + timedelta(hours=1), 1, 0), (hour - timedelta(days=9), 1, 0)}
+    assert results["2 days"] == {(hour, 2, 1), (hour + timedelta(hours=1), 1, 0)}
