@@ -271,9 +271,9 @@ def cost_matrix(
 
 
 def country_costs(leads: DataFrame, by: str = "country_code", flag: str = "made_purchase") -> DataFrame:
-    """Cost per country from the lead table: list size and observed conversion per country.
+    """Cost per group of leads (country by default): the group's size and observed conversion.
 
-    Other parameters take their defaults.
+    Other parameters take their defaults.  Null keys form one group.
     """
     per_country = leads.groupBy(by).agg(
         F.count(F.lit(1)).cast("double").alias("email_list_size"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadlens.operators import costs
 from leadlens.plans.lead_jobs import LEADS_SQL, leads_of
@@ -53,6 +54,12 @@ def country_segment_costs(spark: SparkSession, source_dir: str) -> DataFrame:
     return costs.country_costs(leads_of(spark, source_dir))
 
 
+def cohort_segment_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unsubscribe cost per opt-in month cohort, from each cohort's size and observed conversion."""
+    leads = leads_of(spark, source_dir).withColumn("optin_month", F.trunc("optin_time", "month"))
+    return costs.country_costs(leads, by="optin_month")
+
+
 # Expected-result SQL (DuckDB dialect).  Totals are summed month by month here, an
 # independent check of the closed form the jobs use.
 
@@ -170,3 +177,14 @@ SELECT country_code, L AS email_list_size, c AS customer_conversion_rate,
        L * 0.005 * 5 * c * c * 2000 * (POWER(CAST(1.035 AS DOUBLE), 12) - 1) / 0.035 AS cost_with_growth
 FROM per_country
 """
+
+COHORT_SEGMENT_COSTS_SQL = LEADS_SQL + """,
+per_cohort AS (
+  SELECT CAST(date_trunc('month', optin_time) AS DATE) AS optin_month, CAST(COUNT(*) AS DOUBLE) AS L,
+         CAST(SUM(made_purchase) AS DOUBLE) / COUNT(*) AS c
+  FROM leads GROUP BY 1)
+SELECT optin_month, L AS email_list_size, c AS customer_conversion_rate,
+       12 * L * 0.005 * 5 * c * c * 2000 AS cost_no_growth,
+       L * 0.005 * 5 * c * c * 2000 * (POWER(CAST(1.035 AS DOUBLE), 12) - 1) / 0.035 AS cost_with_growth
+FROM per_cohort
+"""

@@ -21,6 +21,7 @@ CASES = [
     ("segment_cost_grid_sweep", C.segment_cost_grid_sweep, C.SEGMENT_COST_GRID_SWEEP_SQL),
     ("unsub_reduction_what_if", C.unsub_reduction_what_if, C.UNSUB_REDUCTION_WHAT_IF_SQL),
     ("country_segment_costs", C.country_segment_costs, C.COUNTRY_SEGMENT_COSTS_SQL),
+    ("cohort_segment_costs", C.cohort_segment_costs, C.COHORT_SEGMENT_COSTS_SQL),
 ]
 
 
