@@ -75,3 +75,14 @@ def test_csv_table_reader_infers_or_declares_types(spark, tmp_path):
     assert dict(inferred.dtypes)["sales_amount"] in ("int", "bigint")
     declared = read_csv_table(spark, str(path), "sales_date date, sales_amount bigint, region string, product string")
     assert [r.product for r in declared.orderBy("sales_date").collect()] == ["Product A", "Product, B"]
+
+
+@pytest.mark.parametrize("name", ["subscribers; DROP TABLE x", "(SELECT 1)", "a b", ""])
+def test_jdbc_reader_refuses_sql_in_names(spark, name):
+    from leadlens.sources.jdbc import read_in_id_ranges
+
+    # No connection is attempted: the names are checked first.
+    with pytest.raises(ValueError, match="not a plain table or column name"):
+        read_in_id_ranges(spark, "jdbc:none://unused", name)
+    with pytest.raises(ValueError, match="not a plain table or column name"):
+        read_in_id_ranges(spark, "jdbc:none://unused", "subscribers", column=name)
