@@ -68,17 +68,13 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs: the cluster's ``spark.checkpoint.dir``.
+    """The shared folder for job outputs: the cluster's ``spark.checkpoint.dir``, else its warehouse.
 
     Jobs write tables, models and stream checkpoints below it so that every
     executor and any later job can read them.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return configured.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (configured or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def work_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
