@@ -104,8 +104,11 @@ def measure(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     a measure are replaced.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    # Always true, but not deterministic: a filter on a result isn't pushed below it, where words would be split anew
+    # for every use.
+    once = F.monotonically_increasing_id() >= 0
     counted = (
-        docs.withColumn("_words", F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), ""))
+        docs.withColumn("_words", F.when(once, F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")))
         .withColumn("_lines", F.filter(F.split(text, "\n"), lambda s: s.rlike(r"[^\x20\x09-\x0D]")))
         .withColumns(
             {
@@ -132,7 +135,7 @@ def measure(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
             "base_failed": (n < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n),
         }
     )
-    return ratios.withColumn("kept", ~F.col("base_failed") & compile_rules(rules))
+    return ratios.withColumn("kept", ~F.col("base_failed") & compile_rules(rules) & once)
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

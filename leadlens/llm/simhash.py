@@ -169,6 +169,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     )
 
 
+def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` without the documents that are near-duplicates of one with a smaller doc_id.
+
+    Rows without an id can't be told apart and stay; of rows that share an id
+    and a group, all stay.
+    """
+    later = near_duplicates(docs, shingle_words, max_bits).where("doc_id > component_id").select(F.col("doc_id").alias("_later"))
+    return docs.join(later, docs["doc_id"] == later["_later"], "left_anti")
+
+
 def simhash_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate groups of every document of the source."""
     return near_duplicates(read_table(spark, source_dir, "documents", "doc_id", "text"))
