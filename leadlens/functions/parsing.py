@@ -10,10 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A date, optionally followed by a time of day, as the list tool exports it.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 # A request rating: a star count 1 to 5, optionally written with a ".0".
-REQUEST_RATING_PATTERN = r"^[1-5](\.0)?$"
+REQUEST_RATING_PATTERN = r"^[1-5](\.0)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.arith import percent
 
-# Estimates below this are recounted exactly; the recount is cheap because so
-# few distinct values mean few groups after map-side aggregation.
-EXACT_RECOUNT_BELOW = 10000
+#: Base-2 logarithm of a sketch's size: up to about 16,000 distinct values are counted exactly, more with 1% error.
+SKETCH_SIZE = 14
+
+
+def estimated_distinct(column: str | Column) -> Column:
+    """Estimated number of distinct non-null values, from one small sketch per task."""
+    value = F.col(column) if isinstance(column, str) else column
+    # The prefix makes the empty text a value like any other.
+    sketch = F.theta_sketch_agg(F.concat(F.lit("="), value.cast("string")), F.lit(SKETCH_SIZE))
+    return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0))
 
 
 def conversion_by(leads: DataFrame, *keys: str | Column, flag: str = "made_purchase") -> DataFrame:
@@ -103,22 +110,14 @@ def conversion_by_tag(leads: DataFrame, tags: DataFrame, flag: str = "made_purch
     ).withColumn("purchase_rate", percent("buyers", "tagged_subscribers"))
 
 
-def distinct_counts(df: DataFrame, columns: list[str], approximate: bool = False, rsd: float = 0.01) -> dict[str, int]:
+def distinct_counts(df: DataFrame, columns: list[str], approximate: bool = False) -> dict[str, int]:
     """Distinct non-null values per column, exact or estimated.
 
-    Estimates come from one HyperLogLog pass.  Columns whose estimate is small
-    are then recounted exactly, so small counts are always exact.
+    Estimates come from one pass that keeps a sketch of bounded size per column.
     """
-    if not approximate:
-        row = df.agg(*[F.count_distinct(c).alias(c) for c in columns]).collect()[0]
-        return {c: int(row[c]) for c in columns}
-    row = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in columns]).collect()[0]
-    counts = {c: int(row[c]) for c in columns}
-    small = [c for c in columns if counts[c] < EXACT_RECOUNT_BELOW]
-    if small:
-        exact = df.agg(*[F.count_distinct(c).alias(c) for c in small]).collect()[0]
-        counts.update({c: int(exact[c]) for c in small})
-    return counts
+    count = estimated_distinct if approximate else F.count_distinct
+    row = df.agg(*[count(c).alias(c) for c in columns]).collect()[0]
+    return {c: int(row[c]) for c in columns}
 
 
 def tag_conversion_lift(leads: DataFrame, tags: DataFrame, flag: str = "made_purchase") -> DataFrame:

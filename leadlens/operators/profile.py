@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadlens.operators.kpis import EXACT_RECOUNT_BELOW
+from leadlens.operators.kpis import estimated_distinct
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -34,28 +34,21 @@ def _stack(pairs: list[tuple[str, Column]], alias: str) -> Column:
     return F.stack(F.lit(len(pairs)), *args).alias("column_name", alias)
 
 
-def profile_columns(df: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def profile_columns(df: DataFrame, approximate: bool = False) -> DataFrame:
     """Per column: Spark type name, rows, nulls and distinct non-null values.
 
     Row, null and distinct counts come from one aggregation pass.
-    ``approximate`` estimates distinct counts with HyperLogLog (relative error
-    ``rsd``); columns with small estimates are then recounted exactly, which
-    is cheap because few distinct values mean few groups.
+    ``approximate`` estimates distinct counts with a sketch of bounded size per column.
     """
     spark = df.sparkSession
     cols = df.columns
-    distinct = (lambda c: F.approx_count_distinct(c, rsd)) if approximate else F.count_distinct
+    distinct = estimated_distinct if approximate else F.count_distinct
     row = df.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count(F.col(c)).alias(f"n_{i}") for i, c in enumerate(cols)],
         *[distinct(F.col(c)).alias(f"d_{i}") for i, c in enumerate(cols)],
     ).collect()[0]
     counts = {c: int(row[f"d_{i}"]) for i, c in enumerate(cols)}
-    if approximate:
-        small = [c for c in cols if counts[c] < EXACT_RECOUNT_BELOW]
-        if small:
-            exact = df.agg(*[F.count_distinct(F.col(c)).alias(f"d_{i}") for i, c in enumerate(small)]).collect()[0]
-            counts.update({c: int(exact[f"d_{i}"]) for i, c in enumerate(small)})
     rows = int(row["_rows"])
     out = [
         (c, df.schema[c].dataType.simpleString(), rows, rows - int(row[f"n_{i}"]), counts[c])
@@ -291,13 +284,13 @@ def uncertainty_coefficient(df: DataFrame, a: str, b: str) -> float | None:
 
 
 def table_preview(df: DataFrame, examples: int = 5) -> DataFrame:
-    """Row count, column types and a few example values per column, in schema order."""
+    """Row count, column types and a few non-null example values per column, in schema order."""
     spark = df.sparkSession
     rows = df.count()
-    sample = df.limit(examples).collect()
     out = []
     for i, field in enumerate(df.schema.fields, start=1):
-        values = ["NULL" if r[field.name] is None else str(r[field.name]) for r in sample]
+        column = df.select(F.col(field.name).alias("value"))
+        values = [str(r["value"]) for r in column.where("value IS NOT NULL").take(examples)]
         out.append((i, field.name, field.dataType.simpleString(), rows, ", ".join(values)))
     return spark.createDataFrame(
         out, "position int, column_name string, data_type string, row_count bigint, examples string"

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.functions.arith import percent
-from leadlens.functions.hashing import stable_hash
 
 
 def _total(amount: str = "sales_amount"):
@@ -54,14 +53,22 @@ def sales_by_region(sales: DataFrame, region: str = "region", amount: str = "sal
 def sample_rows(df: DataFrame, n: int = 10, seed: int = 0) -> DataFrame:
     """Exactly ``min(n, rows)`` rows drawn uniformly, the same for the same seed and input.
 
-    Each row is ranked by a seeded hash of its own content, so the draw does
-    not depend on partitioning or row order; identical rows tie and either
-    copy serves.  Spark runs this as a distributed top-k: every task keeps its
-    best ``n`` rows and only those reach the final merge.
+    Every row has the same chance, copies of a row included.  Equal rows are
+    counted, and the smallest of their random keys are made from the count:
+    the gaps between sorted exponential draws are themselves exponential.  The
+    keys hang on a row's content and ``seed``, never on partitioning or order.
     """
     cols = df.columns
-    rank = stable_hash(F.struct(*[F.col(c) for c in cols]), seed)
-    return df.withColumn("_draw", rank).orderBy("_draw", *cols).limit(n).drop("_draw")
+    counted = df.groupBy(*cols).agg(F.count("*").alias("_copies"))
+
+    def gap(i: Column) -> Column:
+        drawn = F.pmod(F.xxhash64(*cols, F.lit(int(seed)).cast("bigint"), i), F.lit(1 << 52)) + F.lit(0.5)
+        return -F.log(drawn / F.lit(float(1 << 52))) / (F.col("_copies") - i + 1)
+
+    gaps = F.transform(F.sequence(F.lit(1), F.least(F.col("_copies"), F.lit(n)).cast("int")), gap)
+    drawn = counted.withColumn("_gaps", gaps).select(*cols, "_gaps", F.posexplode("_gaps").alias("_i", "_gap"))
+    key = F.aggregate(F.slice("_gaps", F.lit(1), F.col("_i") + 1), F.lit(0.0), lambda total, x: total + x)
+    return drawn.withColumn("_draw", key).orderBy("_draw", *cols).limit(n).select(*cols)
 
 
 REPORT_PARTS: dict[str, tuple[str, ...]] = {

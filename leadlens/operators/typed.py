@@ -96,4 +96,4 @@ def type_web_traffic(raw: DataFrame) -> DataFrame:
 def parse_calendar_date_strict(column: str):
     """A ``YYYY-MM-DD`` text to a date; anything else, time of day included, gives null."""
     c = F.col(column)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd")).cast("date")
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd")).cast("date")

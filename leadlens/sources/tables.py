@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.sources.schemas import CRM_TABLES, RAW_SCHEMAS, REQUIRED_COLUMNS
+from leadlens.sources.storage import child_names
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -56,26 +57,15 @@ def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(source_dir, table)), table)
 
 
-def list_tables(spark: SparkSession, source_dir: str, known: tuple[str, ...] = CRM_TABLES) -> DataFrame:
-    """Names of the CRM tables present in a source folder, one row each.
+def table_names(spark: SparkSession, source_dir: str, known: tuple[str, ...] = CRM_TABLES) -> list[str]:
+    """Names of the CRM tables among the files and folders directly in a source folder."""
+    found = {name.removesuffix(".parquet") for name in child_names(spark, source_dir) if name.endswith(".parquet")}
+    return sorted(found & set(known))
 
-    The folder is listed by Spark (file names only; no content is read), so
-    listing scales with the number of files, not their size.
-    """
-    base = source_dir.rstrip("/").rsplit("/", 1)[-1]
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .load(source_dir)
-        .select("path")
-    )
-    name = F.regexp_extract("path", "/" + re.escape(base) + r"/([^/]+?)(\.parquet)?(/|$)", 1)
-    return (
-        files.select(name.alias("table_name"))
-        .where(F.col("table_name").isin(list(known)))
-        .distinct()
-    )
+
+def list_tables(spark: SparkSession, source_dir: str, known: tuple[str, ...] = CRM_TABLES) -> DataFrame:
+    """Names of the CRM tables present in a source folder, one row each; no content is read."""
+    return spark.createDataFrame([(name,) for name in table_names(spark, source_dir, known)], "table_name string")
 
 
 def validate_table_name(spark: SparkSession, source_dir: str, table: str) -> str:
@@ -88,8 +78,7 @@ def validate_table_name(spark: SparkSession, source_dir: str, table: str) -> str
         raise UnknownTableError(f"not a table name: {table!r}")
     if table not in CRM_TABLES:
         raise UnknownTableError(f"no table {table!r} in the CRM source")
-    present = list_tables(spark, source_dir).where(F.col("table_name") == table).limit(1).collect()
-    if not present:
+    if table not in table_names(spark, source_dir):
         raise UnknownTableError(f"table {table!r} does not exist in {source_dir}")
     return table
 

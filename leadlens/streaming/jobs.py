@@ -28,11 +28,10 @@ from leadlens.sources.storage import path_exists
 from leadlens.streaming.sinks import BatchFolderSink, KeyedUpsertSink, run_available
 
 
-def arrivals(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def arrivals(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A stream of one raw table's rows from Parquet files arriving under ``path``."""
     return (
         spark.readStream.schema(RAW_SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
         .parquet(path)
     )
@@ -68,9 +67,13 @@ def buyer_flag_stream(
     listed = subscribers.where(F.col("user_email").isNotNull()).select(
         F.col("mailchimp_id").cast("bigint").alias("mailchimp_id"), "user_email"
     )
-    flagged = emails.join(listed, "user_email", "inner").select("mailchimp_id")
     sink = BatchFolderSink(sink_root)
-    run_available(flagged, checkpoint, lambda df, batch_id: sink.write(df.distinct(), batch_id))
+
+    def flag(batch: DataFrame, batch_id: int) -> None:
+        # A frequent buyer's repeats go before the join, where each would meet every record with that address.
+        sink.write(listed.join(batch.distinct(), "user_email", "left_semi").select("mailchimp_id"), batch_id)
+
+    run_available(emails, checkpoint, flag)
     return sink
 
 

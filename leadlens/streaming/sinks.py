@@ -1,9 +1,10 @@
 """Idempotent sinks for ``foreachBatch``.
 
 Structured Streaming re-runs a micro-batch after a failure with the same
-batch id.  Each sink below writes batch ``N`` to its own folder ``batch=N``
-and skips the write when that folder is already complete (Spark's committer
-writes ``_SUCCESS`` last), so a replayed batch neither repeats nor loses rows.
+batch id.  Each sink below writes batch ``N`` as a version below its own folder
+``batch=N`` and skips the write when there is a complete one.  Readers take
+complete versions only, so what a failed attempt left behind is never read,
+and a replayed batch neither repeats nor loses rows.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadlens.sources.storage import latest_version, path_exists, write_version
+from leadlens.sources.storage import child_dirs, latest_version, write_version
 
 
 class BatchFolderSink:
@@ -27,13 +28,13 @@ class BatchFolderSink:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         path = self.batch_path(batch_id)
-        if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
-            return
-        df.write.mode("append").parquet(path)
+        if latest_version(df.sparkSession, path) is None:
+            write_version(df, path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every row written so far, with the ``batch`` it came in."""
-        return spark.read.parquet(self.root)
+        found = [latest_version(spark, f"{self.root}/{d}") for d in child_dirs(spark, self.root)]
+        return spark.read.option("basePath", self.root).parquet(*[p for p in found if p]).drop("v")
 
 
 class KeyedUpsertSink(BatchFolderSink):

@@ -49,3 +49,10 @@ def test_report_skips_parts_without_their_columns(spark, sf001):
     parts = sales.sales_report(df)
     assert set(parts) == {"sample", "sales_over_time", "sales_by_product"}
     assert sales.missing_report_parts(df.columns) == {"sales_by_region": ["region"]}
+
+
+def test_copies_of_a_row_have_their_own_chance(spark):
+    df = spark.createDataFrame([("a",), ("a",), ("b",)], "product string")
+    drawn = [sales.sample_rows(df, 1, seed=s).first()[0] for s in range(90)]
+    assert 15 <= drawn.count("b") <= 45  # 30 are due
+    assert sorted(r[0] for r in sales.sample_rows(df, 5).collect()) == ["a", "a", "b"]

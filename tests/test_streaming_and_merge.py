@@ -9,8 +9,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from leadlens.functions.parsing import REQUEST_RATING_PATTERN
 from leadlens.operators.leads import build_leads, tag_counts
 from leadlens.operators.merge import current_leads, merge_batch
+from leadlens.operators.typed import parse_calendar_date_strict
 from leadlens.plans.propensity_jobs import train_and_save
 from leadlens.plans.sales_jobs import ingest_sales_csv
 from leadlens.sources.tables import read_raw
@@ -174,3 +176,19 @@ def test_volume_counts_late_requests_unless_bounded(spark):
     hour = base.replace(minute=0)
     assert results[None] == {(hour, 2, 1), (hour + timedelta(hours=1), 1, 0), (hour - timedelta(days=9), 1, 0)}
     assert results["2 days"] == {(hour, 2, 1), (hour + timedelta(hours=1), 1, 0)}
+
+
+def test_a_half_written_batch_is_replaced_on_replay(spark, tmp_path):
+    sink = BatchFolderSink(str(tmp_path / "sink"))
+    rows = spark.range(2)
+    rows.write.parquet(f"{sink.batch_path(0)}/v=0-left-behind")
+    (tmp_path / "sink" / "batch=000000000000" / "v=0-left-behind" / "_SUCCESS").unlink()
+    for _ in range(2):
+        sink.write(rows, 0)
+    assert sorted(r["id"] for r in sink.read(spark).collect()) == [0, 1]
+
+
+def test_texts_with_a_trailing_line_break_are_not_dates_or_ratings(spark):
+    df = spark.createDataFrame([("2021-01-01\n", "4\n"), ("2021-01-01", "4")], "day string, rating string")
+    got = df.select(parse_calendar_date_strict("day").isNull(), F.col("rating").rlike(REQUEST_RATING_PATTERN)).collect()
+    assert [tuple(r) for r in got] == [(True, False), (False, True)]
