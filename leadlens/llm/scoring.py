@@ -10,6 +10,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,8 @@ BUCKET_PAIRS = 3_000_000
 _DOCUMENTS_AT_ONCE = 1000
 _WORD_BITS = 30
 
-_BUCKETS = "bucket int, docs array<long>, sizes array<int>, pairs array<long>, counts array<int>, words array<long>, local array<double>"
+_BUCKETS = "bucket int, block long, sizes array<int>, pairs array<long>, counts array<int>, docs array<long>, words array<long>, local array<double>"
+_PARTS = "block long, docs array<long>, words array<long>, places array<int>, scores array<double>"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -134,14 +136,14 @@ def _count_hot(box: _Box):
 
 
 def _to_buckets(box: _Box, hot_table, buckets: int):
-    """Explode documents into pairs, score the hot ones at once and deal the others out by hash."""
+    """Explode documents into pairs, score the hot ones at once and deal the others out by hash, a block at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocab, (hot_pairs, hot_scores), turn = box.value, hot_table.value, 0
+        vocab, (hot_pairs, hot_scores), block = box.value, hot_table.value, TaskContext.get().partitionId() << 32
         for whole in batches:
             for start in range(0, whole.num_rows, _DOCUMENTS_AT_ONCE):
-                batch, rows, held = whole.slice(start, _DOCUMENTS_AT_ONCE), [], []
-                docs, words, local = batch.column(0).to_pylist(), [], []
+                batch = whole.slice(start, _DOCUMENTS_AT_ONCE)
+                docs, words, local, held = batch.column(0).to_pylist(), [], [], []
                 for i, text in enumerate(batch.column(1).to_pylist()):
                     numbers = box.encode(text)
                     pairs, counts = _pairs(numbers)
@@ -150,8 +152,7 @@ def _to_buckets(box: _Box, hot_table, buckets: int):
                     words.append(len(numbers))
                     local.append(float(score + np.log(vocab.counts[numbers[0]] / vocab.total)) if len(numbers) else 0.0)
                     held.append((np.full((~hot).sum(), i), pairs[~hot], counts[~hot]))
-                turn += 1
-                rows.append((-1 - turn % buckets, docs, [], [], [], words, local))
+                rows = [(-1 - block % buckets, block, [], [], [], docs, words, local)]
                 owner, pairs, counts = (np.concatenate(x) for x in zip(*held))
                 bucket = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(buckets)
                 order = np.argsort(bucket, kind="stable")
@@ -159,44 +160,58 @@ def _to_buckets(box: _Box, hot_table, buckets: int):
                 for b, (x, y) in enumerate(zip(edges, edges[1:])):
                     if x < y:
                         at = order[x:y]
-                        sizes = np.bincount(owner[at], minlength=len(docs))
-                        rows.append((b, docs, sizes, pairs[at], counts[at], [], []))
-                types = [pa.int32(), *map(pa.list_, (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.float64()))]
-                names = ["bucket", "docs", "sizes", "pairs", "counts", "words", "local"]
+                        rows.append((b, block, np.bincount(owner[at], minlength=len(docs)), pairs[at], counts[at], [], [], []))
+                lists = (pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.float64())
+                types = [pa.int32(), pa.int64(), *map(pa.list_, lists)]
+                names = ["bucket", "block", "sizes", "pairs", "counts", "docs", "words", "local"]
                 yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*rows), types)], names)
+                block += 1
 
     return run
 
 
-def _score_bucket(box: _Box):
-    """Join the pairs of one bucket with its count table and sum their scores per document."""
+def _flat(table: pa.Table, name: str) -> np.ndarray:
+    return np.concatenate([c.flatten().to_numpy() for c in table.column(name).chunks])
+
 
-    def flat(table: pa.Table, name: str) -> np.ndarray:
-        return np.concatenate([c.flatten().to_numpy() for c in table.column(name).chunks])
+def _score_bucket(box: _Box):
+    """Join the pairs of one bucket with its count table and sum their scores per document of each block."""
 
     def run(table: pa.Table) -> pa.Table:
-        docs = pa.concat_arrays([c.flatten() for c in table.column("docs").chunks])
+        blocks = table.column("block")
         if table.column("bucket")[0].as_py() < 0:
-            return pa.table({"doc_id": docs, "n_words": flat(table, "words"), "score": flat(table, "local")})
-        owner = np.repeat(np.arange(len(docs)), flat(table, "sizes"))
-        pairs, at = np.unique(flat(table, "pairs"), return_inverse=True)
-        counts = flat(table, "counts")
-        scores = log_scores(pairs, np.bincount(at, counts), np.bincount(at), box.value)
-        sums = np.bincount(owner, scores[at] * counts, len(docs))
-        some = np.flatnonzero(sums)
-        return pa.table({"doc_id": docs.take(pa.array(some)), "n_words": np.zeros(len(some), np.int64), "score": sums[some]})
+            places = [list(range(len(x))) for x in table.column("docs").to_pylist()]
+            columns = [blocks, table.column("docs"), table.column("words"), pa.array(places, pa.list_(pa.int32())), table.column("local")]
+        else:
+            sizes = _flat(table, "sizes")
+            pairs, at = np.unique(_flat(table, "pairs"), return_inverse=True)
+            counts = _flat(table, "counts")
+            scores = log_scores(pairs, np.bincount(at, counts), np.bincount(at), box.value)
+            sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), scores[at] * counts, len(sizes))
+            edges = np.cumsum([len(x) for x in table.column("sizes")])[:-1]
+            parts = [(np.flatnonzero(x).astype(np.int32), x[x != 0]) for x in np.split(sums, edges)]
+            none = pa.array([[]] * len(parts), pa.list_(pa.int64()))
+            places, values = (pa.array(list(x), pa.list_(t)) for x, t in zip(zip(*parts), (pa.int32(), pa.float64())))
+            columns = [blocks, none, none, places, values]
+        return pa.table(columns, ["block", "docs", "words", "places", "scores"])
 
     return run
 
 
+def _sum_block(table: pa.Table) -> pa.Table:
+    """Add up what all buckets found for the documents of one block."""
+    docs = pa.concat_arrays([c.flatten() for c in table.column("docs").chunks])
+    scores = np.bincount(_flat(table, "places"), _flat(table, "scores"), len(docs))
+    return pa.table([docs, _flat(table, "words"), scores], ["doc_id", "n_words", "score"])
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, score, mean_score) for every document of ``docs`` (doc_id, text).
 
     The model is all of ``docs``: a word scores count(pair) / count(first word),
     or BACKOFF times its own share where fewer than two documents hold the
     pair; the first word of a text scores its share.  ``score`` is the sum of
-    logarithms.  A text without words has score 0 and no mean.  Rows that share
-    a doc_id are scored as one.
+    logarithms.  A text without words has score 0 and no mean.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -208,8 +223,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     hot_scores = log_scores(pairs, table["n"].to_numpy(), table["docs"].to_numpy(), vocab)
     buckets = 1 + vocab.total // BUCKET_PAIRS
     dealt = rows.mapInArrow(_to_buckets(box, spark.sparkContext.broadcast((pairs, hot_scores)), buckets), _BUCKETS)
-    parts = dealt.groupBy("bucket").applyInArrow(_score_bucket(box), "doc_id long, n_words long, score double")
-    whole = parts.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("score").alias("score"))
+    parts = dealt.groupBy("bucket").applyInArrow(_score_bucket(box), _PARTS)
+    whole = parts.groupBy("block").applyInArrow(_sum_block, "doc_id long, n_words long, score double")
     return whole.withColumn("mean_score", F.when(F.col("n_words") > 0, F.col("score") / F.col("n_words")))
 
 
