@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,7 +20,8 @@ SPACE = "▁"
 #: Pieces hold the space mark only at their start, so words are encoded by themselves.
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _MOST_KEPT_WORDS = 400_000
-_TEXTS_AT_ONCE = 200
+#: More texts give longer arrays of equally long words.
+_TEXTS_AT_ONCE = 2000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NEVER = np.iinfo(np.int64).max
 
@@ -118,14 +120,12 @@ class PieceModel:
             limit[y], b[y] = rank_b[~on_left] + 1, self._left[b[y]]
         return ok
 
-    def _viterbi(self, words: list[str]) -> list[np.ndarray]:
+    def _viterbi(self, words: list[str]) -> list[list[int]]:
         """Piece ids of equally long words, which all advance one place at a time; -1 - c stands for an unknown character."""
         chars = _code_points(words)
         hashes, (m, n) = _prefix_hashes(chars), chars.shape
         last, back = np.full((m, n + 1), -1, np.int64), np.zeros((m, n + 1), np.int64)
-        power = np.ones(self.longest + 1, np.uint64)
-        for i in range(self.longest):
-            power[i + 1] = power[i] * _BASE
+        power = np.cumprod(np.array([1, *[_BASE] * self.longest], np.uint64))
         for end in range(1, n + 1):
             back[:, end] = 1  # an unknown character, unless a piece fits
             for length in range(1, min(end, self.longest) + 1):
@@ -144,13 +144,14 @@ class PieceModel:
             for i, piece, at in zip(going.tolist(), last[going, place[going]].tolist(), place[going].tolist()):
                 out[i].append(piece if piece >= 0 else -1 - int(chars[i, at - 1]))
             place[going] -= back[going, place[going]]
-        return [np.array(x[::-1], np.int64) for x in out]
-
-    def _spell(self, ids: np.ndarray) -> bytes:
-        if (ids < 0).any():
-            parts = [[i] if i >= 0 else self._byte_ids[list(chr(-1 - i).encode("utf-8", "surrogatepass"))] for i in ids.tolist()]
-            ids = np.concatenate(parts)
-        return ids.astype("<i4").tobytes()
+        return [x[::-1] for x in out]
+
+    def _spell(self, ids: list[int]) -> bytes:
+        """Ids as 32-bit integers, with unknown characters as their bytes."""
+        if min(ids) < 0:
+            parts = [[i] if i >= 0 else self._byte_ids[list(chr(-1 - i).encode("utf-8", "surrogatepass"))].tolist() for i in ids]
+            ids = [i for part in parts for i in part]
+        return array("i", ids).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids per text; a null text has none."""
