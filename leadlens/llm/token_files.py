@@ -73,7 +73,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     sizes = rows.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("_before"))
-    return rows.join(starts, "part").withColumn("start", F.col("_before") + F.col("part_start")).drop("_before", "part", "part_start")
+    return rows.join(F.broadcast(starts), "part").withColumn("start", F.col("_before") + F.col("part_start")).drop("_before", "part", "part_start")
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
