@@ -152,3 +152,59 @@ def hot_cold_segments(
     return scored.select(
         "mailchimp_id", score, F.when(hot, F.lit("hot")).otherwise(F.lit("cold")).alias("segment")
     )
+
+
+#: Monthly money per lead: what not emailing it saves (5 sales emails, 0.5% unsubscribes, 5% conversion, 2000 per
+#: customer), and what it is worth in sales (250000 per 100000 members).
+SAVING_PER_LEAD = 5 * 0.5 * 5 * 2000 / 100**2
+SALES_PER_LEAD = 250_000 / 100_000
+
+
+def targeting_payoff(
+    scored: DataFrame, weight: str, score: str = "prediction_score_1", label: str = "made_purchase", coverage: float = 0.99
+) -> DataFrame:
+    """What emailing only leads at or above a score brings, per cut-off policy and ``split``.
+
+    Cut-offs are scores of 'train' leads: ``keep_sales`` is the highest that
+    keeps ``coverage`` of the buyers, ``best_net`` the one with the highest
+    monthly net gain (the lowest among ties).  Both are then applied to every split.
+    """
+    counts = score_counts(scored, score, label, weight, group="split").withColumn("_all", F.col("_pos") + F.col("_neg"))
+    counts = counts.cache()
+    above = Window.orderBy(F.col("_score").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy()
+
+    def money(df: DataFrame) -> DataFrame:
+        lost = F.when(F.col("buyers") > 0, SALES_PER_LEAD * F.col("leads") * (1 - F.col("hot_buyers") / F.col("buyers")))
+        return (
+            df.withColumn("monthly_savings", SAVING_PER_LEAD * (F.col("leads") - F.col("hot_leads")))
+            .withColumn("monthly_lost_sales", F.coalesce(lost, F.lit(0.0)))
+            .withColumn("monthly_net", F.col("monthly_savings") - F.col("monthly_lost_sales"))
+        )
+
+    cuts = money(
+        counts.where(F.col("split") == "train").select(
+            F.col("_score").alias("threshold"),
+            F.sum("_all").over(whole).alias("leads"),
+            F.sum("_pos").over(whole).alias("buyers"),
+            F.sum("_all").over(above).alias("hot_leads"),
+            F.sum("_pos").over(above).alias("hot_buyers"),
+        )
+    )
+    kept = F.col("hot_buyers") >= coverage * F.col("buyers") - 1e-9
+    chosen = cuts.agg(
+        F.max(F.when(kept, F.col("threshold"))).alias("keep_sales"),
+        F.min(F.struct(-F.round("monthly_net", 6), "threshold"))["threshold"].alias("best_net"),
+    ).collect()[0]
+    policies = F.explode(
+        F.array(*[F.struct(F.lit(p).alias("policy"), F.lit(chosen[p]).alias("threshold")) for p in ("keep_sales", "best_net")])
+    )
+    hot = F.col("_score") >= F.col("_p.threshold")
+    applied = counts.select("*", policies.alias("_p")).groupBy("_p.policy", "split", "_p.threshold").agg(
+        F.sum("_all").cast("bigint").alias("leads"),
+        F.sum("_pos").cast("bigint").alias("buyers"),
+        F.sum(F.when(hot, F.col("_all")).otherwise(0)).cast("bigint").alias("hot_leads"),
+        F.sum(F.when(hot, F.col("_pos")).otherwise(0)).cast("bigint").alias("hot_buyers"),
+    )
+    reached = (F.col("hot_leads") <= 0.7 * F.col("leads")) & (F.col("hot_buyers") >= coverage * F.col("buyers") - 1e-9)
+    return money(applied).withColumn("goal_met", reached)

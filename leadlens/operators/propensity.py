@@ -2,31 +2,29 @@
 
 Features are exactly ``member_rating`` (numeric, nulls imputed with the
 training mean) and ``country_code`` (one-hot, with a slot for null and unseen
-values); the label is ``made_purchase``.  Imputation, encoding and the
-logistic regression live in one ``PipelineModel``, so a saved model scores
-raw leads, batches and streams alike.
+values); the label is ``made_purchase``.  Imputation, encoding and the naive
+Bayes classifier live in one ``PipelineModel``, so a saved model scores raw
+leads, batches and streams alike.
 
 Training never touches lead rows one by one.  Two features with few distinct
 values mean a lead table of any size collapses, in one map-side aggregated
 pass, into *cells*: one row per (rating, country, label) with the number of
-leads as its weight.  The weighted log-likelihood over cells equals the
-log-likelihood over the leads, so the fitted model is the same while every
-fit, fold and tuning setting works on a table bounded by the number of
-feature combinations.
+leads as its weight.  The classifier needs nothing but weighted counts, so
+cells give the same model as the leads, in a single Spark job per fit.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.operators.evaluation import metric_columns, rank_auc
@@ -34,18 +32,17 @@ from leadlens.operators.evaluation import metric_columns, rank_auc
 LABEL = "made_purchase"
 WEIGHT = "weight"
 
-# Settings of the untuned model.  Without standardization the L2 penalty acts on
-# the raw one-hot coefficients, so countries with few leads are shrunk towards
-# the common level instead of being scaled up by their small spread.  Beyond
-# about 30 optimizer steps only those rare-country coefficients still move, and
-# holdout AUC changes in the third decimal while each step costs a Spark job.
-DEFAULT_PARAMS: dict[str, float | int | bool] = {
-    "regParam": 0.05,
-    "elasticNetParam": 0.0,
-    "maxIter": 30,
-    "standardization": False,
+#: The rating as 0/1 features: one per star count, or one per star count reached.
+RATING_ENCODINGS = {
+    "levels": {f"rating_is_{k}": f"CAST(round(least(greatest(rating_imputed, 1), 5)) = {k} AS DOUBLE)" for k in range(1, 6)},
+    "steps": {f"rating_from_{k}": f"CAST(rating_imputed >= {k} AS DOUBLE)" for k in range(2, 6)},
 }
 
+#: Settings of the untuned model: enough smoothing that a country with few leads stays near the common level.
+DEFAULT_PARAMS: dict[str, float | str] = {"smoothing": 100.0, "rating_encoding": "steps"}
+
+_FITS_AT_ONCE = 8
+
 
 def feature_cells(leads: DataFrame, label: str = LABEL, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Leads collapsed to one weighted row per (extra keys, rating, country, label)."""
@@ -54,45 +51,80 @@ def feature_cells(leads: DataFrame, label: str = LABEL, extra_keys: Sequence[str
     )
 
 
-def weighted_mean_rating(cells: DataFrame) -> float:
-    row = cells.where(F.col("member_rating").isNotNull()).agg(
-        (F.sum(F.col("member_rating").cast("double") * F.col(WEIGHT)) / F.sum(WEIGHT)).alias("m")
-    ).collect()[0]
-    return 0.0 if row["m"] is None else float(row["m"])
+def settings_of(params: dict | None) -> dict:
+    """The default settings with ``params`` in their place; a name or value the model doesn't know is an error."""
+    unknown = set(params or {}) - set(DEFAULT_PARAMS)
+    if unknown:
+        raise ValueError(f"unknown model settings: {', '.join(sorted(unknown))}")
+    p = dict(DEFAULT_PARAMS, **(params or {}))
+    if p["rating_encoding"] not in RATING_ENCODINGS:
+        raise ValueError(f"unknown rating_encoding: {p['rating_encoding']}")
+    return p
 
 
-def propensity_pipeline(imputed_rating: float, params: dict | None = None) -> Pipeline:
-    """Imputation, encoding and a weighted logistic regression as one pipeline."""
-    p = dict(DEFAULT_PARAMS, **(params or {}))
+def _encoder(cells: DataFrame) -> tuple[list, float]:
+    """Unfitted stages that turn raw leads into 0/1 features, and the non-buyers per buyer in ``cells``.
+
+    The mean rating and the buyers' odds of the training cells become part of
+    the first stage, and so of the saved model.
+    """
+    rated, weight = F.col("member_rating").cast("double"), F.col(WEIGHT)
+    seen = cells.agg(
+        (F.sum(rated * weight) / F.sum(F.when(rated.isNotNull(), weight))).alias("mean"),
+        F.sum(F.when(F.col(LABEL) == 1, weight)).alias("buyers"),
+        F.sum(F.when(F.col(LABEL) == 0, weight)).alias("others"),
+    ).collect()[0]
+    if not seen["buyers"] or not seen["others"]:
+        raise ValueError("training needs leads that bought and leads that did not")
+    imputed = f"SELECT *, COALESCE(CAST(member_rating AS DOUBLE), {float(seen['mean'] or 0.0)!r}D) AS rating_imputed"
+    flags = [f"{sql} AS {name}" for columns in RATING_ENCODINGS.values() for name, sql in columns.items()]
     # Country values are kept exactly as stored; the prefix only keeps an empty
     # code from becoming an unnamed one-hot slot.
-    prepare = SQLTransformer(
-        statement=(
-            "SELECT *, COALESCE(CAST(member_rating AS DOUBLE), "
-            f"CAST({float(imputed_rating)!r} AS DOUBLE)) AS rating_imputed, "
+    return [
+        SQLTransformer(
+            statement=f"{imputed}, {seen['buyers'] / seen['others']!r}D AS buyer_odds, "
             "CONCAT('country:', country_code) AS country_key FROM __THIS__"
-        )
+        ),
+        SQLTransformer(statement=f"SELECT *, {', '.join(flags)} FROM __THIS__"),
+        StringIndexer(inputCol="country_key", outputCol="country_index", handleInvalid="keep"),
+        OneHotEncoder(inputCols=["country_index"], outputCols=["country_vector"], handleInvalid="keep"),
+        *[
+            VectorAssembler(inputCols=[*columns, "country_vector"], outputCol=f"features_{name}")
+            for name, columns in RATING_ENCODINGS.items()
+        ],
+    ], seen["others"] / seen["buyers"]
+
+
+def _balanced(cells: DataFrame, others_per_buyer: float) -> DataFrame:
+    """Cells with both outcomes at equal total weight, so that smoothing favours neither.
+
+    ``score`` brings the probabilities back to the true share of buyers.
+    """
+    label = F.col(LABEL).cast("double")
+    return cells.withColumn("label", label).withColumn(
+        "balanced_weight", F.col(WEIGHT) * F.when(label == 1, others_per_buyer).otherwise(1.0)
     )
-    index = StringIndexer(inputCol="country_key", outputCol="country_index", handleInvalid="keep")
-    encode = OneHotEncoder(inputCols=["country_index"], outputCols=["country_vector"], handleInvalid="keep")
-    assemble = VectorAssembler(inputCols=["rating_imputed", "country_vector"], outputCol="features")
-    model = LogisticRegression(
-        featuresCol="features",
+
+
+def _classifier(params: dict | None, output: str = "probability") -> NaiveBayes:
+    p = settings_of(params)
+    return NaiveBayes(
+        featuresCol=f"features_{p['rating_encoding']}",
         labelCol="label",
-        weightCol=WEIGHT,
-        regParam=float(p["regParam"]),
-        elasticNetParam=float(p["elasticNetParam"]),
-        maxIter=int(p["maxIter"]),
-        standardization=bool(p["standardization"]),
-        family="binomial",
+        weightCol="balanced_weight",
+        smoothing=float(p["smoothing"]),
+        modelType="bernoulli",
+        probabilityCol=output,
+        rawPredictionCol="",
+        predictionCol="",
     )
-    return Pipeline(stages=[prepare, index, encode, assemble, model])
 
 
 def fit_cells(cells: DataFrame, params: dict | None = None) -> PipelineModel:
-    """Fit the pipeline on weighted cells; the rating is imputed with the cells' weighted mean."""
-    train = cells.withColumn("label", F.col(LABEL).cast("double"))
-    return propensity_pipeline(weighted_mean_rating(cells), params).fit(train)
+    """Fit the whole pipeline on weighted cells."""
+    classifier = _classifier(params)
+    stages, others_per_buyer = _encoder(cells)
+    return Pipeline(stages=[*stages, classifier]).fit(_balanced(cells, others_per_buyer))
 
 
 def fit(leads: DataFrame, params: dict | None = None) -> PipelineModel:
@@ -100,135 +132,83 @@ def fit(leads: DataFrame, params: dict | None = None) -> PipelineModel:
     return fit_cells(feature_cells(leads).cache(), params)
 
 
-def score(model: PipelineModel, df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+def _purchase_probability() -> Column:
+    """The classifier's probability for equally frequent outcomes, brought back to the true share of buyers."""
+    p = vector_to_array("probability")[1]
+    return p * F.col("buyer_odds") / (p * F.col("buyer_odds") + 1.0 - p)
+
+
+def score(model: Transformer, df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``prediction_score_1`` (purchase probability), ``prediction_score_0`` and ``prediction_label``."""
     keep = list(keep) if keep is not None else df.columns
-    out = model.transform(df)
-    p1 = vector_to_array("probability")[1]
-    return out.select(
-        *keep,
-        p1.alias("prediction_score_1"),
-        (F.lit(1.0) - p1).alias("prediction_score_0"),
-        F.when(p1 >= 0.5, F.lit(1)).otherwise(F.lit(0)).alias("prediction_label"),
+    p1 = F.col("prediction_score_1")
+    return (
+        model.transform(df)
+        .select(*keep, _purchase_probability().alias("prediction_score_1"))
+        .select(
+            *keep,
+            p1,
+            (F.lit(1.0) - p1).alias("prediction_score_0"),
+            F.when(p1 >= 0.5, F.lit(1)).otherwise(F.lit(0)).alias("prediction_label"),
+        )
     )
 
 
 def fold_cells(folded_leads: DataFrame) -> DataFrame:
-    """Cells per fold, in one partition and cached: the only table cross-validation and tuning read."""
-    return feature_cells(folded_leads, extra_keys=["fold"]).coalesce(1).cache()
+    """Cells per fold, cached: the only table that cross-validation and tuning read.
 
+    The finished groups, at most one per rating, country, label and fold, are
+    brought together so that each of the many fits on them runs as one task.
+    """
+    return feature_cells(folded_leads, extra_keys=["fold"]).repartition(1).cache()
 
-class FoldedCells:
-    """Weighted cells with fold numbers, encoded once for repeated fits.
 
-    The country vocabulary is label-free and fitted once on all training
-    cells; the imputed rating is the weighted mean of the training folds of
-    each split; only the logistic regression is refit per fold and setting.
-    """
+def _each_fold(work: Callable[[int], object], folds: int) -> Iterable:
+    with ThreadPoolExecutor(max_workers=_FITS_AT_ONCE) as pool:
+        return list(pool.map(work, range(1, folds + 1)))
 
-    def __init__(self, cells: DataFrame, folds: int):
-        self.folds = folds
-        prepare = SQLTransformer(statement="SELECT *, CONCAT('country:', country_code) AS country_key FROM __THIS__")
-        index = StringIndexer(inputCol="country_key", outputCol="country_index", handleInvalid="keep")
-        encode = OneHotEncoder(inputCols=["country_index"], outputCols=["country_vector"], handleInvalid="keep")
-        encoder = Pipeline(stages=[prepare, index, encode]).fit(cells)
-        self.encoded = (
-            encoder.transform(cells).withColumn("label", F.col(LABEL).cast("double")).coalesce(1).cache()
-        )
-        sums = {
-            r["fold"]: (r["s"] or 0.0, r["w"] or 0.0)
-            for r in cells.where(F.col("member_rating").isNotNull())
-            .groupBy("fold")
-            .agg(F.sum(F.col("member_rating").cast("double") * F.col(WEIGHT)).alias("s"), F.sum(WEIGHT).alias("w"))
-            .collect()
-        }
-        total_s = sum(v[0] for v in sums.values())
-        total_w = sum(v[1] for v in sums.values())
-        self.means = {}
-        for f in range(1, folds + 1):
-            s_f, w_f = sums.get(f, (0.0, 0.0))
-            self.means[f] = (total_s - s_f) / (total_w - w_f) if total_w - w_f > 0 else 0.0
-        self.assembler = VectorAssembler(inputCols=["rating_imputed", "country_vector"], outputCol="features")
-
-    def _features(self, df: DataFrame, fold: int) -> DataFrame:
-        imputed = F.coalesce(F.col("member_rating").cast("double"), F.lit(self.means[fold]))
-        return self.assembler.transform(df.withColumn("rating_imputed", imputed))
-
-    def _fold_scores(self, fold: int, params: dict) -> DataFrame:
-        train = self._features(self.encoded.where(F.col("fold") != fold), fold)
-        lr = LogisticRegression(
-            featuresCol="features",
-            labelCol="label",
-            weightCol=WEIGHT,
-            regParam=float(params["regParam"]),
-            elasticNetParam=float(params["elasticNetParam"]),
-            maxIter=int(params["maxIter"]),
-            standardization=bool(params["standardization"]),
-            family="binomial",
-        ).fit(train)
-        held = lr.transform(self._features(self.encoded.where(F.col("fold") == fold), fold))
-        return held.select("fold", LABEL, WEIGHT, vector_to_array("probability")[1].alias("prediction_score_1"))
-
-    def held_out_scores(self, params: dict | None = None, parallelism: int = 10) -> DataFrame:
-        """Scores of every fold's cells by a model fitted on the other folds, stacked.
-
-        The fold models are fitted by concurrent Spark jobs.
-        """
-        p = dict(DEFAULT_PARAMS, **(params or {}))
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            scored = list(pool.map(lambda f: self._fold_scores(f, p), range(1, self.folds + 1)))
-        stacked = scored[0]
-        for more in scored[1:]:
-            stacked = stacked.unionByName(more)
-        return stacked
-
-    def fold_metrics(self, params: dict | None = None, threshold: float = 0.5) -> list[dict]:
-        """Per fold: leads evaluated, AUC and metrics at ``threshold``."""
-        scored = self.held_out_scores(params).cache()
-        aucs = {r["fold"]: r["auc"] for r in rank_auc(scored, "prediction_score_1", LABEL, weight=WEIGHT, group="fold").collect()}
-        hit = F.col("prediction_score_1") >= F.lit(threshold)
-        positive = F.col(LABEL) == 1
-        confusion = scored.groupBy("fold").agg(
-            F.sum(F.when(hit & positive, F.col(WEIGHT)).otherwise(0.0)).alias("tp"),
-            F.sum(F.when(hit & ~positive, F.col(WEIGHT)).otherwise(0.0)).alias("fp"),
-            F.sum(F.when(~hit & positive, F.col(WEIGHT)).otherwise(0.0)).alias("fn"),
-            F.sum(F.when(~hit & ~positive, F.col(WEIGHT)).otherwise(0.0)).alias("tn"),
-        )
-        cols = [F.col(c) for c in ("tp", "fp", "fn", "tn")]
-        rows = confusion.select(
-            "fold",
-            (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("n"),
-            *[v.alias(k) for k, v in metric_columns(*cols).items()],
-        ).collect()
-        scored.unpersist()
-        out = []
-        for r in sorted(rows, key=lambda r: r["fold"]):
-            metrics = {k: r[k] for k in ("precision", "recall", "f1", "accuracy", "kappa", "mcc")}
-            out.append(dict(metrics, fold=str(r["fold"]), n=int(round(r["n"] or 0)), auc=aucs.get(r["fold"])))
-        return out
 
-    def release(self) -> None:
-        self.encoded.unpersist()
+def fold_metrics(cells: DataFrame, folds: int, params: dict | None = None, threshold: float = 0.5) -> list[dict]:
+    """Per fold, for a pipeline fitted on the other folds: leads evaluated, AUC and metrics at ``threshold``."""
 
+    def held_out(fold: int) -> DataFrame:
+        model = fit_cells(cells.where(F.col("fold") != fold), params)
+        return score(model, cells.where(F.col("fold") == fold), keep=["fold", LABEL, WEIGHT])
 
-RATING_ENCODINGS = ("linear", "categorical")
-COUNTRY_MIN_LEADS = (1, 5, 20, 50, 100)
+    first, *others = _each_fold(held_out, folds)
+    for other in others:
+        first = first.unionByName(other)
+    scored = first.cache()
+    aucs = {r["fold"]: r["auc"] for r in rank_auc(scored, "prediction_score_1", LABEL, weight=WEIGHT, group="fold").collect()}
+    hit = F.col("prediction_score_1") >= F.lit(threshold)
+    positive = F.col(LABEL) == 1
+    confusion = scored.groupBy("fold").agg(
+        F.sum(F.when(hit & positive, F.col(WEIGHT)).otherwise(0.0)).alias("tp"),
+        F.sum(F.when(hit & ~positive, F.col(WEIGHT)).otherwise(0.0)).alias("fp"),
+        F.sum(F.when(~hit & positive, F.col(WEIGHT)).otherwise(0.0)).alias("fn"),
+        F.sum(F.when(~hit & ~positive, F.col(WEIGHT)).otherwise(0.0)).alias("tn"),
+    )
+    counts = [F.col(c) for c in ("tp", "fp", "fn", "tn")]
+    rows = confusion.select(
+        "fold", sum(counts[1:], counts[0]).alias("n"), *[v.alias(k) for k, v in metric_columns(*counts).items()]
+    ).collect()
+    scored.unpersist()
+    return [
+        dict(r.asDict(), fold=str(r["fold"]), n=int(round(r["n"])), auc=aucs.get(r["fold"]))
+        for r in sorted(rows, key=lambda r: r["fold"])
+    ]
 
 
 def draw_settings(n: int, seed: int) -> list[dict]:
     """``n`` settings drawn from the search space.
 
-    Search space of the weighted L2 logistic regression: ``regParam``
-    log-uniform on [1e-5, 1]; the rating as one ``linear`` term or as
-    ``categorical`` levels; ``country_min_leads``, the training leads a country
-    needs to keep its own coefficient (rarer countries share one).
+    ``smoothing`` is log-uniform on [0.1, 1000]; the form of the rating is drawn evenly.
     """
     rng = np.random.default_rng(seed)
     return [
         {
-            "regParam": float(10 ** rng.uniform(-5, 0)),
-            "rating_encoding": str(rng.choice(RATING_ENCODINGS)),
-            "country_min_leads": int(rng.choice(COUNTRY_MIN_LEADS)),
+            "smoothing": float(f"{10 ** rng.uniform(-1, 3):.6g}"),
+            "rating_encoding": str(rng.choice(list(RATING_ENCODINGS))),
         }
         for _ in range(n)
     ]
@@ -238,133 +218,37 @@ def describe(params: dict) -> str:
     return ", ".join(f"{k}={v:.6g}" if isinstance(v, float) else f"{k}={v}" for k, v in sorted(params.items()))
 
 
-def _design(frame, train_mask, encoding: str, min_leads: int):
-    """Design matrix for one fold: intercept, rating terms, country indicators (training vocabulary)."""
-    train = frame[train_mask]
-    rated = train["member_rating"].notna()
-    total = train.loc[rated, WEIGHT].sum()
-    mean = float((train.loc[rated, "member_rating"] * train.loc[rated, WEIGHT]).sum() / total) if total > 0 else 0.0
-    rating = frame["member_rating"].astype("float64").fillna(mean).to_numpy()
-    columns = [np.ones(len(frame))]
-    if encoding == "linear":
-        columns.append(rating)
-    else:
-        for level in sorted(train["member_rating"].dropna().unique())[1:]:
-            columns.append((frame["member_rating"] == level).to_numpy(dtype="float64"))
-        columns.append(frame["member_rating"].isna().to_numpy(dtype="float64"))
-    country = frame["country_code"].fillna("\u0000null")
-    support = train.assign(c=country[train_mask]).groupby("c")[WEIGHT].sum()
-    for code in sorted(support[support >= min_leads].index):
-        columns.append((country == code).to_numpy(dtype="float64"))
-    return np.column_stack(columns)
-
-
-def _fit_logistic(x, y, w, reg: float, iterations: int = 50):
-    """Weighted logistic regression with an L2 penalty on all but the intercept, by damped Newton steps.
-
-    Objective: mean weighted log-loss plus ``reg/2 * |beta|^2``, as MLlib's
-    logistic regression without standardization.
-    """
-    beta = np.zeros(x.shape[1])
-    total = w.sum()
-    penalty = np.full(x.shape[1], reg)
-    penalty[0] = 0.0
-
-    def loss(b):
-        z = np.clip(x @ b, -500.0, 500.0)
-        return float((w * (np.logaddexp(0.0, z) - y * z)).sum() / total + 0.5 * (penalty * b * b).sum())
-
-    current = loss(beta)
-    for _ in range(iterations):
-        p = 1.0 / (1.0 + np.exp(-np.clip(x @ beta, -500.0, 500.0)))
-        grad = x.T @ (w * (p - y)) / total + penalty * beta
-        hess = (x * (w * p * (1 - p))[:, None]).T @ x / total + np.diag(penalty) + 1e-10 * np.eye(x.shape[1])
-        try:
-            step = np.linalg.solve(hess, grad)
-        except np.linalg.LinAlgError:
-            step = np.linalg.lstsq(hess, grad, rcond=None)[0]
-        scale = 1.0
-        while scale > 1e-4:
-            candidate = beta - scale * step
-            value = loss(candidate)
-            if value <= current:
-                break
-            scale /= 2
-        if scale <= 1e-4 or current - value < 1e-12:
-            beta = candidate if value <= current else beta
-            break
-        beta, current = candidate, value
-    return beta
-
-
-def _held_out_scores(frame):
-    """All folds of one setting: fit on the other folds, score the held-out one (runs inside a task)."""
-    import pandas as pd
-
-    setting = frame.iloc[0]
-    out = []
-    for fold in sorted(frame["fold"].unique()):
-        train_mask = (frame["fold"] != fold).to_numpy()
-        x = _design(frame, train_mask, setting["rating_encoding"], int(setting["country_min_leads"]))
-        beta = _fit_logistic(
-            x[train_mask],
-            frame.loc[train_mask, LABEL].to_numpy(dtype="float64"),
-            frame.loc[train_mask, WEIGHT].to_numpy(dtype="float64"),
-            float(setting["regParam"]),
-        )
-        held = ~train_mask
-        out.append(
-            pd.DataFrame(
-                {
-                    "setting_id": setting["setting_id"],
-                    "fold": fold,
-                    LABEL: frame.loc[held, LABEL].to_numpy(),
-                    WEIGHT: frame.loc[held, WEIGHT].to_numpy(),
-                    "prediction_score_1": 1.0 / (1.0 + np.exp(-np.clip(x[held] @ beta, -500.0, 500.0))),
-                }
-            )
-        )
-    return pd.concat(out, ignore_index=True)
-
-
-def random_search(cells: DataFrame, settings: list[dict]) -> DataFrame:
-    """Mean cross-validated AUC of every setting, as one distributed job.
+def random_search(cells: DataFrame, folds: int, settings: list[dict]) -> dict[int, float | None]:
+    """Mean cross-validated AUC of every setting, by its number from 1.
 
-    Each setting is attached to the (bounded) fold cells by a generator, the
-    cells are grouped by setting, and one task fits that setting's fold models
-    and scores their held-out folds.  AUCs are then computed per setting and
-    fold by Spark.  A setting costs one task instead of one Spark job per
-    optimizer iteration and fold.
+    Per fold, the encoding is fitted once on the other folds, then one
+    classifier per setting; all of them score the held-out cells in one pass.
     """
-    grid = F.array(
-        *[
-            F.struct(
-                F.lit(i + 1).alias("setting_id"),
-                F.lit(float(p["regParam"])).alias("regParam"),
-                F.lit(p["rating_encoding"]).alias("rating_encoding"),
-                F.lit(int(p["country_min_leads"])).alias("country_min_leads"),
-            )
-            for i, p in enumerate(settings)
-        ]
-    )
-    spread = cells.select(
-        "fold",
-        F.col("member_rating").cast("double").alias("member_rating"),
-        "country_code",
-        F.col(LABEL).cast("int").alias(LABEL),
-        WEIGHT,
-        F.explode(grid).alias("_s"),
-    ).select("*", "_s.*").drop("_s")
-    parts = max(1, min(len(settings), spread.sparkSession.sparkContext.defaultParallelism * 4))
-    scored = spread.repartition(parts, "setting_id").groupBy("setting_id").applyInPandas(
-        _held_out_scores,
-        schema=f"setting_id int, fold int, {LABEL} int, {WEIGHT} double, prediction_score_1 double",
-    )
-    per_fold = rank_auc(scored, "prediction_score_1", LABEL, weight=WEIGHT, group=["setting_id", "fold"])
-    return per_fold.groupBy("setting_id").agg(F.avg("auc").alias("mean_auc"))
 
-
-def best_setting(results: list[tuple[int, str, float]]) -> int:
-    """Id of the setting with the highest mean AUC, the lowest id among ties."""
-    finite = [(a, -i) for i, _, a in results if a is not None and not math.isnan(a)]
-    return -max(finite)[1] if finite else results[0][0]
+    def fold_aucs(fold: int) -> list[tuple[int, float | None]]:
+        train = cells.where(F.col("fold") != fold)
+        stages, others_per_buyer = _encoder(train)
+        encoder = Pipeline(stages=stages).fit(train)
+        encoded = encoder.transform(_balanced(train, others_per_buyer)).cache()
+        models = [_classifier(p, f"probability_{i}").fit(encoded) for i, p in enumerate(settings, 1)]
+        held = PipelineModel(models).transform(encoder.transform(cells.where(F.col("fold") == fold)))
+        scores = [
+            F.struct(F.lit(i).alias("setting_id"), vector_to_array(f"probability_{i}")[1].alias("score"))
+            for i in range(1, len(settings) + 1)
+        ]
+        scored = held.select(LABEL, WEIGHT, F.inline(F.array(*scores)))
+        aucs = rank_auc(scored, "score", LABEL, weight=WEIGHT, group="setting_id").collect()
+        encoded.unpersist()
+        return [(r["setting_id"], r["auc"]) for r in aucs]
+
+    found: dict[int, list[float]] = {i: [] for i in range(1, len(settings) + 1)}
+    for aucs in _each_fold(fold_aucs, folds):
+        for setting, auc in aucs:
+            if auc is not None:
+                found[setting].append(auc)
+    return {i: math.fsum(a) / len(a) if a else None for i, a in found.items()}
+
+
+def best_setting(aucs: dict[int, float | None]) -> int:
+    """Number of the setting with the highest mean AUC, the lowest number among ties."""
+    return min(aucs, key=lambda i: (math.inf if aucs[i] is None else -aucs[i], i))

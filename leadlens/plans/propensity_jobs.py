@@ -61,7 +61,7 @@ def train_and_save(spark: SparkSession, leads: DataFrame, model_root: str, param
     path.  The saved model is reloaded and must score the training cells
     exactly as the fitted one does.
     """
-    cells = propensity.feature_cells(split_leads(leads), extra_keys=["split"]).coalesce(1).cache()
+    cells = propensity.feature_cells(split_leads(leads), extra_keys=["split"]).repartition(1).cache()
     train_cells = cells.where(F.col("split") == "train").drop("split")
     test_cells = cells.where(F.col("split") == "test").drop("split")
     every_cell = cells.groupBy("member_rating", "country_code", propensity.LABEL).agg(
@@ -117,10 +117,9 @@ def _training_folds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def propensity_cross_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of the untuned model per fold of the training leads, and its mean."""
     cells = _training_folds(spark, source_dir)
-    folded = propensity.FoldedCells(cells, FOLDS)
-    rows = folded.fold_metrics()
-    folded.release()
+    rows = propensity.fold_metrics(cells, FOLDS)
     names = ["auc", "accuracy", "recall", "precision", "f1", "kappa", "mcc"]
 
     def mean(name):
@@ -137,19 +136,49 @@ def propensity_cross_validation(spark: SparkSession, source_dir: str) -> DataFra
     )
 
 
-def propensity_tune(spark: SparkSession, source_dir: str, settings: int = SETTINGS) -> DataFrame:
-    """Random search over the declared space; training cells are cached and shared by all settings."""
+def _search(spark: SparkSession, source_dir: str, settings: int) -> tuple[list[dict], dict[int, float | None], int]:
+    """The drawn settings, their mean AUCs by number from 1, and the best one's number."""
     cells = _training_folds(spark, source_dir)
     drawn = propensity.draw_settings(settings, TUNING_SEED)
-    aucs = {r["setting_id"]: r["mean_auc"] for r in propensity.random_search(cells, drawn).collect()}
-    results = [(i + 1, propensity.describe(p), aucs.get(i + 1)) for i, p in enumerate(drawn)]
-    best = propensity.best_setting(results)
+    aucs = propensity.random_search(cells, FOLDS, drawn)
     cells.unpersist()
+    return drawn, aucs, propensity.best_setting(aucs)
+
+
+def propensity_tune(spark: SparkSession, source_dir: str, settings: int = SETTINGS) -> DataFrame:
+    """Random search over the declared space; training cells are cached and shared by all settings."""
+    drawn, aucs, best = _search(spark, source_dir, settings)
     return spark.createDataFrame(
-        [(i, p, a, i == best) for i, p, a in results], "setting_id int, params string, mean_auc double, best boolean"
+        [(i, propensity.describe(p), aucs[i], i == best) for i, p in enumerate(drawn, 1)],
+        "setting_id int, params string, mean_auc double, best boolean",
     )
 
 
+def propensity_tuned_final(spark: SparkSession, source_dir: str, settings: int = SETTINGS) -> DataFrame:
+    """Train the final model with the best settings of the search, check it on the holdout and save it.
+
+    The model is saved beside the untuned one; ``propensity.score`` takes either.
+    """
+    drawn, aucs, best = _search(spark, source_dir, settings)
+    root = storage.work_dir(spark, source_dir, "models", "propensity_tuned")
+    summary, _ = train_and_save(spark, leads_of(spark, source_dir), root, drawn[best - 1])
+    return summary.select(
+        F.lit(best).cast("int").alias("setting_id"),
+        F.lit(propensity.describe(drawn[best - 1])).alias("params"),
+        F.lit(aucs[best]).cast("double").alias("mean_auc"),
+        "n_train",
+        "n_test",
+        "test_auc",
+    )
+
+
+def lead_targeting_payoff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Emails saved, buyers kept and money gained by emailing hot leads only, on training and unseen leads."""
+    cells = propensity.feature_cells(split_leads(leads_of(spark, source_dir)), extra_keys=["split"]).repartition(1).cache()
+    model = propensity.fit_cells(cells.where(F.col("split") == "train"))
+    return evaluation.targeting_payoff(propensity.score(model, cells), weight=propensity.WEIGHT)
+
+
 def scored_leads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every lead with its purchase probability under the saved model (a map-only transform)."""
     return propensity.score(saved_model(spark, source_dir), leads_of(spark, source_dir))

@@ -19,7 +19,7 @@ def duck(source_dir: str, sql: str) -> list[tuple]:
     """Run expected-result SQL in DuckDB over the raw tables of a folder, registered under their names."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in CRM_TABLES:
+    for t in (*CRM_TABLES, "email_campaigns", "unsubscribes"):
         path = os.path.join(source_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")

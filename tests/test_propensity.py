@@ -14,6 +14,7 @@ from leadlens.operators import evaluation, propensity
 from leadlens.operators.sampling import stratified_folds, stratified_split
 from leadlens.plans import propensity_jobs as P
 from leadlens.plans.lead_jobs import leads_of
+from leadlens.sources import storage
 
 
 @pytest.mark.parametrize("name,job,sql", [
@@ -121,10 +122,41 @@ def test_tuning_marks_one_best_setting(spark, sf001):
     assert sum(r.best for r in rows) == 1
     best = max(rows, key=lambda r: (r.mean_auc, -r.setting_id))
     assert best.best and 0.0 <= best.mean_auc <= 1.0
-    assert all("regParam=" in r.params for r in rows)
+    assert all("smoothing=" in r.params for r in rows)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_unknown_settings_are_errors():
+    for wrong in ({"regParam": 0.1}, {"rating_encoding": "words"}):
+        with pytest.raises(ValueError, match="unknown"):
+            propensity.settings_of(wrong)
+
+
+def test_winning_settings_reach_the_saved_model(spark, sf0001):
+    row = P.propensity_tuned_final(spark, sf0001, settings=4).collect()[0]
+    best = next(r for r in P.propensity_tune(spark, sf0001, settings=4).collect() if r.best)
+    assert (row.setting_id, row.params, row.mean_auc) == (best.setting_id, best.params, best.mean_auc)
+    root = storage.work_dir(spark, sf0001, "models", "propensity_tuned")
+    classifier = PipelineModel.load(P.latest_model(spark, root)).stages[-1]
+    encoding = classifier.getFeaturesCol().removeprefix("features_")
+    assert propensity.describe({"smoothing": classifier.getSmoothing(), "rating_encoding": encoding}) == row.params
+
+
+def test_targeting_payoff_worked_by_hand(spark):
+    # Made-up scores: 10 training leads with 2 buyers, 4 unseen ones with 1 buyer.
+    rows = [("train", 0.9, 1, 1.0), ("train", 0.5, 1, 1.0), ("train", 0.5, 0, 2.0), ("train", 0.1, 0, 6.0),
+            ("test", 0.9, 0, 1.0), ("test", 0.5, 1, 1.0), ("test", 0.2, 0, 2.0)]
+    df = spark.createDataFrame(rows, "split string, prediction_score_1 double, made_purchase int, weight double")
+    got = {(r.policy, r.split): r for r in evaluation.targeting_payoff(df, "weight").collect()}
+    assert len(got) == 4
+    keep = got["keep_sales", "train"]
+    assert (keep.threshold, keep.leads, keep.buyers, keep.hot_leads, keep.hot_buyers) == (0.5, 10, 2, 4, 2)
+    assert (keep.monthly_savings, keep.monthly_lost_sales, keep.monthly_net, keep.goal_met) == (15.0, 0.0, 15.0, True)
+    unseen = got["keep_sales", "test"]
+    assert (unseen.leads, unseen.hot_leads, unseen.hot_buyers, unseen.monthly_net) == (4, 2, 1, 5.0)
+    assert got["best_net", "train"].threshold == 0.5
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.1"])
 def test_holdout_auc_bar_on_small_and_odd_tables(spark, folder):
     import tempfile
 
