@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,8 +21,12 @@ _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _MOST_KEPT_WORDS = 400_000
 #: More texts give longer arrays of equally long words.
 _TEXTS_AT_ONCE = 2000
+#: Equally long words that advance together; larger arrays slow the search down.
+_WORDS_AT_ONCE = 16384
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NEVER = np.iinfo(np.int64).max
+#: Bits of a hash that tell most absent keys apart without a search.
+_SIEVE_BITS = 18
 
 
 def _code_points(words: list[str]) -> np.ndarray:
@@ -38,6 +41,28 @@ def _prefix_hashes(chars: np.ndarray) -> np.ndarray:
     return out
 
 
+class _Table:
+    """Sorted keys with a value each, for finding many keys at once."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self._keys, self._values = keys[order], values[order]
+        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        self._sieve[self._place(keys)] = True
+
+    @staticmethod
+    def _place(keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * _BASE >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``keys`` are present, and their values."""
+        rows = np.flatnonzero(self._sieve[self._place(keys)])
+        keys = keys[rows]
+        at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        present = self._keys[at] == keys
+        return rows[present], self._values[at[present]]
+
+
 class PieceModel:
     """A SentencePiece BPE model with byte fallback.
 
@@ -63,9 +88,7 @@ class PieceModel:
                 self._byte_ids[value], spelled[i] = i, bytes([value])
             elif i in texts:
                 spelled[i] = texts[i].replace(SPACE, " ").encode()
-        self._lengths = np.array([len(b) for b in spelled])
-        self._starts = np.cumsum(self._lengths) - self._lengths
-        self._bytes = np.frombuffer(b"".join(spelled), np.uint8)
+        self._spelled = spelled
         self._known: dict[str, bytes] = {}
         self._learn_merges(texts)
 
@@ -78,11 +101,10 @@ class PieceModel:
         self._left, self._right = np.full(size + 1, -1, np.int64), np.full(size + 1, -1, np.int64)
         splits = [(len(t), ids[t[:k]], ids[t[k:]], i) for t, i in ids.items() for k in range(1, len(t)) if t[:k] in ids and t[k:] in ids]
         length, first, second, whole = np.array(splits, np.int64).reshape(-1, 4).T
-        order = np.argsort(first << 32 | second)
-        self._pairs, self._merged = (first << 32 | second)[order], whole[order]
         for t, i in ids.items():
             if len(t) > 1:
                 self._rank[i] = round(-self._library.get_score(i))
+        self._merges = _Table(first << 32 | second, self._rank[whole])
         for n in range(2, self.longest + 1):
             at = np.flatnonzero(length == n)
             at = at[self._apart(first[at], second[at], self._rank[whole[at]])]
@@ -93,13 +115,13 @@ class PieceModel:
             same = [t for t in reachable if len(t) == n]
             keys.append(_prefix_hashes(_code_points(same))[:, -1] + np.uint64(n))
             values.append([reachable[t] for t in same])
-        keys, values = np.concatenate(keys), np.concatenate(values)
-        self._keys, self._ids = np.sort(keys), values[np.argsort(keys)]
+        self._pieces = _Table(np.concatenate(keys), np.concatenate(values))
 
     def _merge_rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        pairs = a << 32 | b
-        at = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
-        return np.where((self._pairs[at] == pairs) & (a >= 0) & (b >= 0), self._rank[self._merged[at]], _NEVER)
+        ranks = np.full(len(a), _NEVER)
+        rows, found = self._merges.find(a << 32 | b)  # negative, so absent, where either is no piece
+        ranks[rows] = found
+        return ranks
 
     def _apart(self, a: np.ndarray, b: np.ndarray, limit: np.ndarray) -> np.ndarray:
         """Whether neighbours ``a`` and ``b`` are still two pieces when merges up to ``limit`` are done.
@@ -120,8 +142,8 @@ class PieceModel:
             limit[y], b[y] = rank_b[~on_left] + 1, self._left[b[y]]
         return ok
 
-    def _viterbi(self, words: list[str]) -> list[list[int]]:
-        """Piece ids of equally long words, which all advance one place at a time; -1 - c stands for an unknown character."""
+    def _viterbi(self, words: list[str]) -> list[bytes]:
+        """Piece ids of equally long words, which all advance one place at a time, as 32-bit integers."""
         chars = _code_points(words)
         hashes, (m, n) = _prefix_hashes(chars), chars.shape
         last, back = np.full((m, n + 1), -1, np.int64), np.zeros((m, n + 1), np.int64)
@@ -131,27 +153,28 @@ class PieceModel:
             for length in range(1, min(end, self.longest) + 1):
                 start = end - length
                 keys = hashes[:, end] - hashes[:, start] * power[length] + np.uint64(length)
-                at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
-                rows = np.flatnonzero((self._keys[at] == keys) & (back[:, start] >= 0))
-                pieces = self._ids[at[rows]]
-                if start:
+                rows, pieces = self._pieces.find(keys)
+                if start and len(rows):
                     fits = self._apart(last[rows, start], pieces, np.full(len(rows), _NEVER))
                     rows, pieces = rows[fits], pieces[fits]
                 last[rows, end], back[rows, end] = pieces, np.maximum(back[rows, end], length)
-        out: list[list[int]] = [[] for _ in words]
-        place = np.full(m, n)
+        # From the last piece back to the first; -1 - c stands for an unknown character.
+        ids, counts, place = np.zeros((m, n), "<i4"), np.zeros(m, np.int64), np.full(m, n)
         while (going := np.flatnonzero(place)).size:
-            for i, piece, at in zip(going.tolist(), last[going, place[going]].tolist(), place[going].tolist()):
-                out[i].append(piece if piece >= 0 else -1 - int(chars[i, at - 1]))
-            place[going] -= back[going, place[going]]
-        return [x[::-1] for x in out]
+            at = place[going]
+            piece, counts[going] = last[going, at], counts[going] + 1
+            ids[going, n - counts[going]] = np.where(piece >= 0, piece, -1 - chars[going, at - 1].astype(np.int64))
+            place[going] -= back[going, at]
+        spelled, ends = ids.tobytes(), range(4 * n, 4 * n * m + 1, 4 * n)
+        out = [spelled[end - 4 * count : end] for end, count in zip(ends, counts.tolist())]
+        for i in np.flatnonzero((ids < 0).any(axis=1)).tolist():
+            out[i] = self._spell(ids[i, n - counts[i] :].tolist())
+        return out
 
     def _spell(self, ids: list[int]) -> bytes:
         """Ids as 32-bit integers, with unknown characters as their bytes."""
-        if min(ids) < 0:
-            parts = [[i] if i >= 0 else self._byte_ids[list(chr(-1 - i).encode("utf-8", "surrogatepass"))].tolist() for i in ids]
-            ids = [i for part in parts for i in part]
-        return array("i", ids).tobytes()
+        parts = [[i] if i >= 0 else self._byte_ids[list(chr(-1 - i).encode("utf-8", "surrogatepass"))] for i in ids]
+        return np.concatenate(parts).astype("<i4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids per text; a null text has none."""
@@ -162,17 +185,15 @@ class PieceModel:
         for word in {w for words in split for w in words if w not in self._known}:
             by_length.setdefault(len(word), []).append(word)
         for words in by_length.values():
-            self._known.update(zip(words, map(self._spell, self._viterbi(words))))
+            for at in range(0, len(words), _WORDS_AT_ONCE):
+                part = words[at : at + _WORDS_AT_ONCE]
+                self._known.update(zip(part, self._viterbi(part)))
         return [np.frombuffer(b"".join([self._known[w] for w in words]), "<i4") for words in split]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
         """Texts of piece ids, without the space that encoding puts in front."""
-        flat = np.concatenate([np.zeros(0, np.int64), *ids]).astype(np.int64)
-        lengths = self._lengths[flat]
-        ends = np.cumsum(lengths)
-        spelled = self._bytes[np.repeat(self._starts[flat] - ends + lengths, lengths) + np.arange(lengths.sum())].tobytes()
-        edges = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(int)].tolist()
-        return [spelled[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip(edges, edges[1:])]
+        spelled = self._spelled.__getitem__
+        return [b"".join(map(spelled, x.tolist())).decode("utf-8", "replace").removeprefix(" ") for x in ids]
 
 
 @lru_cache(maxsize=1)
