@@ -6,10 +6,18 @@ import os
 import re
 from functools import lru_cache
 
-#: A space before a word always ends a token, so texts are encoded in such parts and frequent parts only once.
-_PART = re.compile(r"(?= \S)")
+import numpy as np
+
+#: Parts that end where a token always ends, so texts are encoded in such parts and frequent ones only once: words before
+#: plain punctuation or white space, the punctuation after them, and anything else up to the next space.  (U+0130 turns
+#: into a letter and a mark in lower case, and the mark goes with punctuation.)
+_PART = re.compile(
+    r" ?[^\W_İ]++(?=[ \n,.!?;:]|\Z)|[,.!?;:]++(?= )|(?:[,.!?;:]++\n?+|\n)(?=[^\W_])|(?s:.)[^ ]*(?: +(?![^ ]))?"
+)
 _LONGEST_KEPT_PART = 64
-_MOST_KEPT_PARTS = 500_000
+_MOST_KEPT_PARTS = 1_000_000
+#: Words that are encoded as one text.
+_WORDS_AT_ONCE = 500
 
 
 def tokenizer_path(name: str) -> str:
@@ -30,17 +38,37 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
+        # A word in a row of words begins with the token that holds its space, or ends with one that bears the suffix.
+        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._edge = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._edge[[i for t, i in vocabulary.items() if (t.endswith(self._suffix) if self._suffix else t.startswith("\u0120"))]] = True
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        import numpy as np
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-        parts = [_PART.split(t or "") for t in texts]
+    def _learn(self, new: list[str]) -> None:
+        """Encode parts and keep their ids; words with a space in front are encoded many at once."""
+        words = [p for p in new if p[0] == " " and p[1:].isalpha()]
+        others = [p for p in new if not (p[0] == " " and p[1:].isalpha())]
+        rows = [words[i : i + _WORDS_AT_ONCE] for i in range(0, len(words), _WORDS_AT_ONCE)]
+        for row, ids in zip(rows, self._encode_parts(["".join(r) for r in rows])):
+            at = 4 * np.flatnonzero(self._edge[np.frombuffer(ids, "<u4")])
+            edges = [0, *(at + 4).tolist()] if self._suffix else [*at.tolist(), len(ids)]
+            if len(edges) == len(row) + 1:
+                self._known.update(zip(row, [ids[a:b] for a, b in zip(edges, edges[1:])]))
+            else:
+                others += row
+        self._known.update(zip(others, self._encode_parts(others)))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        parts = [_PART.findall(t or "") for t in texts]
         known = self._known
         if len(known) > _MOST_KEPT_PARTS:
             known.clear()
-        new = list({p for ps in parts for p in ps if p not in known})
-        found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, found))
+        new = list(set().union(*parts).difference(known))
+        self._learn(new)
         ids = [b"".join([known[p] for p in ps]) for ps in parts]
         for p in new:
             if len(p) > _LONGEST_KEPT_PART:
