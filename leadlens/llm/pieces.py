@@ -18,14 +18,19 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Pieces hold the space mark only at their start, so words are encoded by themselves.
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_MOST_KEPT_WORDS = 400_000
+#: Where no piece of a model holds a Latin letter beside anything else, letters and what lies between them are, too.
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+_LATIN_WORD = re.compile(f"{SPACE}*[{_LATIN}]+|{SPACE}*[^{SPACE}{_LATIN}]+|{SPACE}+")
+_MIXED = re.compile(f"[{_LATIN}][^{_LATIN}]|[^{SPACE}{_LATIN}][{_LATIN}]")
+_MOST_KEPT_WORDS = 1_000_000
 #: More texts give longer arrays of equally long words.
 _TEXTS_AT_ONCE = 2000
 #: Equally long words that advance together; larger arrays slow the search down.
 _WORDS_AT_ONCE = 16384
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NEVER = np.iinfo(np.int64).max
-#: Bits of a hash that tell most absent keys apart without a search.
+_LAST = np.iinfo(np.uint64).max
+#: First bits of a hash that tell where its keys begin, and that most absent keys have none.
 _SIEVE_BITS = 18
 
 
@@ -42,24 +47,27 @@ def _prefix_hashes(chars: np.ndarray) -> np.ndarray:
 
 
 class _Table:
-    """Sorted keys with a value each, for finding many keys at once."""
+    """Keys sorted by their hash, with a value each, for finding many keys at once."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        order = np.argsort(keys)
-        self._keys, self._values = keys[order], values[order]
-        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        self._sieve[self._place(keys)] = True
-
-    @staticmethod
-    def _place(keys: np.ndarray) -> np.ndarray:
-        return (keys.view(np.uint64) * _BASE >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)
+        hashes = keys.view(np.uint64) * _BASE
+        order = np.argsort(hashes)
+        self._hashes, self._values = np.append(hashes[order], np.uint64(_LAST)), np.append(values[order], 0)
+        cells = np.arange(1 << _SIEVE_BITS, dtype=np.uint64) << np.uint64(64 - _SIEVE_BITS)
+        self._first = np.searchsorted(self._hashes[:-1], cells)
+        self._sieve = np.diff(self._first, append=len(keys)) > 0
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of ``keys`` are present, and their values."""
-        rows = np.flatnonzero(self._sieve[self._place(keys)])
-        keys = keys[rows]
-        at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
-        present = self._keys[at] == keys
+        hashes = keys.view(np.uint64) * _BASE
+        cells = (hashes >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)
+        rows = np.flatnonzero(self._sieve[cells])
+        hashes, at = hashes[rows], self._first[cells[rows]]
+        behind = np.flatnonzero(self._hashes[at] < hashes)
+        while behind.size:
+            at[behind] += 1
+            behind = behind[self._hashes[at[behind]] < hashes[behind]]
+        present = (self._hashes[at] == hashes) & (at < len(self._hashes) - 1)
         return rows[present], self._values[at[present]]
 
 
@@ -80,6 +88,7 @@ class PieceModel:
         texts = {i: library.id_to_piece(i) for i in plain}
         if any(SPACE in t.lstrip(SPACE) for t in texts.values()):
             raise ValueError("pieces that go on after a space are not supported")
+        self._word = _WORD if any(map(_MIXED.search, texts.values())) else _LATIN_WORD
         self._byte_ids = np.zeros(256, np.int64)
         spelled = [b""] * size
         for i in range(size):
@@ -180,9 +189,9 @@ class PieceModel:
         """Piece ids per text; a null text has none."""
         if len(self._known) > _MOST_KEPT_WORDS:
             self._known.clear()
-        split = [_WORD.findall(self._library.normalize(t)) if t else [] for t in texts]
+        split = [self._word.findall(self._library.normalize(t)) if t else [] for t in texts]
         by_length: dict[int, list[str]] = {}
-        for word in {w for words in split for w in words if w not in self._known}:
+        for word in set().union(*split).difference(self._known):
             by_length.setdefault(len(word), []).append(word)
         for words in by_length.values():
             for at in range(0, len(words), _WORDS_AT_ONCE):
