@@ -32,6 +32,17 @@ def test_scores_match_a_plain_count(spark, odd_docs, sf0001, monkeypatch, hot_sh
     assert got == pytest.approx(expected, rel=1e-9)
 
 
+@pytest.mark.parametrize("word_share", [1.1, 1e-2, 2e-4])
+def test_rare_words_keep_their_own_counts(spark, odd_docs, sf0001, monkeypatch, word_share):
+    monkeypatch.setattr(scoring, "WORD_SHARE", word_share)
+    monkeypatch.setattr(scoring, "BUCKET_PAIRS", 10_000)
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
+    docs = docs.union(odd_docs.where("doc_id IS NOT NULL").selectExpr("doc_id + 1000000", "text"))
+    expected = plain_scores({r[0]: r[1] for r in docs.collect()})
+    got = {r["doc_id"]: r["score"] for r in scoring.score_documents(docs).collect()}
+    assert got == pytest.approx(expected, rel=1e-9)
+
+
 def test_rows_without_id_and_empty_tables(odd_docs, no_docs):
     assert scoring.score_documents(odd_docs).count() == odd_docs.count()
     assert scoring.score_documents(no_docs).count() == 0
