@@ -30,8 +30,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a training sequence."""
-    return packing.pack_documents(docs)
+    """Tokenize the documents and lay their token ids out in training sequences."""
+    return packing.in_sequence_order(packing.pack_documents(docs))
 
 
 STAGES = [

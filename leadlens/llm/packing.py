@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,7 @@ SHARD_PIECES = 60_000
 #: Texts encoded at once.
 _TEXTS_AT_ONCE = 200
 
-_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
 def cut(length: int, capacity: int) -> list[int]:
@@ -40,10 +39,10 @@ def _encode_pieces(path: str, capacity: int, separator: int):
                 for doc, ids in zip(part.column(0).to_pylist(), encoder(path).encode(part.column(1).to_pylist())):
                     ids += end
                     edges = cut(len(ids) // 4, capacity)
-                    rows += [(doc, k, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+                    rows += [(doc, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
+                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "piece", "start", "length", "ids_crc32"]
+                    [pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "piece", "start", "length", "ids"]
                 )
 
     return run
@@ -55,6 +54,7 @@ def tokenized_pieces(
     """Encode ``docs`` (doc_id, text), end each document with ``separator`` and cut the longer ones.
 
     A null text counts as empty, so every document has at least its separator.
+    ``ids`` holds the tokens of a piece as little-endian unsigned 32-bit integers.
     """
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return ids.mapInArrow(_encode_pieces(path, capacity, separator), _PIECES)
@@ -145,11 +145,32 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int =
     return whole.drop("gap")
 
 
+def _tokens_and_places(docs: DataFrame, tokenizer_file: str | None, capacity: int) -> tuple[DataFrame, DataFrame]:
+    """The written pieces with their ids, and the place of each by ``_row``; only lengths go through the packing."""
+    pieces = tokenized_pieces(docs, tokenizer_file or tokenizer_path(TOKENIZER_FILE), capacity)
+    pieces = staged(pieces.withColumn("_row", F.monotonically_increasing_id()), "tokens", "zstd")
+    places = pack(pieces.select("doc_id", "piece", "length", "_row"), capacity)
+    return pieces, places.select("_row", "sequence_id", "offset")
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Where each piece of each document of ``docs`` goes; see ``tokenized_pieces`` and ``pack``."""
-    return pack(tokenized_pieces(docs, tokenizer_file or tokenizer_path(TOKENIZER_FILE), capacity), capacity)
+    """The pieces of all ``docs`` with their token ids and places; see ``tokenized_pieces`` and ``pack``."""
+    pieces, places = _tokens_and_places(docs, tokenizer_file, capacity)
+    return pieces.join(places, "_row").drop("_row")
+
+
+def in_sequence_order(packed: DataFrame) -> DataFrame:
+    """``packed`` with the pieces of each sequence in consecutive rows, so that their ``ids`` in a row are the sequence."""
+    return packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with the CRC-32 of each piece's ids in place of the ids."""
+    return pieces.select(*(F.crc32("ids").alias("ids_crc32") if c == "ids" else F.col(c) for c in pieces.columns))
 
 
 def best_fit_packing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pack every document of the source into sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, source_dir, "documents", "doc_id", "text"))
+    """Pack every document of the source into sequences of 2048 tokens and sum up the ids of each piece."""
+    docs = read_table(spark, source_dir, "documents", "doc_id", "text")
+    pieces, places = _tokens_and_places(docs, None, SEQUENCE_TOKENS)
+    return with_checksums(pieces).join(places, "_row").drop("_row")

@@ -15,14 +15,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/llm/{name}-{uuid.uuid4().hex}"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet and return the written table.
 
     Later jobs read the files, so a lost executor costs only its running
     tasks, and work above the cut is never repeated.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

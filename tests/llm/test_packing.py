@@ -33,7 +33,9 @@ def test_pieces_carry_the_tokens_of_whole_texts(spark, odd_docs, sf0001):
     docs = docs.union(spark.createDataFrame(extra, "doc_id long, text string"))
     for table in (docs, odd_docs.where("doc_id IS NOT NULL")):
         texts = {r["doc_id"]: r["text"] for r in table.collect()}
-        rows = packing.pack_documents(table).collect()
+        packed = packing.pack_documents(table)
+        rows = packing.with_checksums(packed).collect()
+        tokens = {(r["doc_id"], r["piece"]): bytes(r["ids"]) for r in packed.collect()}
         held = check_layout(rows, 2048)
         pieces = defaultdict(list)
         for r in rows:
@@ -47,6 +49,7 @@ def test_pieces_carry_the_tokens_of_whole_texts(spark, odd_docs, sf0001):
                 assert (p["piece"], p["start"]) == (k, at)
                 at += p["length"]
                 assert p["ids_crc32"] == zlib.crc32(ids[p["start"] : at].tobytes())
+                assert tokens[doc, k] == ids[p["start"] : at].tobytes()
                 assert k == 0 or p["length"] == 2048
             assert at == len(ids)
         assert len(held) <= -(-total // 2048) * 1.05 + 1
@@ -73,3 +76,10 @@ def test_rows_without_id_and_empty_tables(odd_docs, no_docs):
     assert packing.pack_documents(odd_docs).where("doc_id IS NULL").count() == 1
     assert packing.pack_documents(no_docs).columns == packing.pack_documents(odd_docs).columns
     assert packing.pack_documents(no_docs).count() == 0
+
+
+def test_the_report_sums_up_the_packed_ids(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    report = packing.best_fit_packing(spark, sf0001)
+    assert report.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert sorted(report.collect()) == sorted(packing.with_checksums(packing.pack_documents(docs)).collect())

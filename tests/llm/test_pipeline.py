@@ -22,6 +22,10 @@ def test_stages_keep_the_columns_and_clean_documents(spark, sf0001):
 def test_whole_run_packs_every_kept_document(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001)
     assert packed.where("piece = 0").count() == packed.select("doc_id").distinct().count() > 0
+    ends = {}
+    for r in packed.collect():  # the rows of a sequence follow each other and leave no gap
+        assert r["offset"] == ends.get(r["sequence_id"], 0) and len(r["ids"]) == 4 * r["length"]
+        ends[r["sequence_id"]] = r["offset"] + r["length"]
 
 
 def test_odd_rows_pass_every_stage(spark, odd_docs, no_docs):
