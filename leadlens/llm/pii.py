@@ -31,8 +31,15 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 #: High-recall candidates for secrets: long unbroken runs.
 _RUN = re.compile(r"(?<![A-Za-z0-9_/+=-])[A-Za-z0-9_/+=-]{12,}")
-_ASSIGNED = re.compile(r"(?:pass(?:word|wd|phrase)|pwd|token|secret|api[_-]?key|key|auth)\w*[\x20\"']*[:=][\x20\"']*$", re.I)
+_ASSIGNED = re.compile(r"(?:pass(?:word|wd|phrase)|pwd|token|secret|api[_-]?key|key|auth)\w*[\x20\"']*[:=]+[\x20\"']*$", re.I)
+#: Names whose value is a secret even if it is a plain word.
+_SURELY_ASSIGNED = re.compile(r"(?:pass(?:word|wd|phrase)|pwd|api[_-]?key)\w*[\x20\"']*[:=]+[\x20\"']*$", re.I)
+_ASSIGNMENT = re.compile(r"[:=]++[\x20\"']*+")
+_VALUE = re.compile(r"[^\s\"']+")
+_LONGEST_QUOTED = 200
 _KNOWN_SHAPE = re.compile(r"AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}")
+_KNOWN_KEY = re.compile(rf"(?<![A-Za-z0-9])(?:{_KNOWN_SHAPE.pattern})(?![A-Za-z0-9])")
+_RUN_PART = re.compile(r"[A-Za-z0-9_+-]{12,}")
 _CONTEXT_CHARS = 24
 
 #: Candidates that the trees are fitted on, and the share held back to set the threshold.
@@ -80,8 +87,31 @@ def _by_place(span: Span) -> tuple[int, int, int]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Long unbroken runs that hold a digit: secrets are among them, and so are numbers and names."""
-    return [s for s in _runs(text) if re.search("[0-9]", text[s[0] : s[1]])]
+    """Spans that may be secrets, in text order; they may overlap each other and the format spans.
+
+    These are long unbroken runs that hold a digit, their parts between / and =,
+    keys of known shape inside them, and whatever is assigned to a secret's name.
+    """
+    found = set(_assigned_values(text))
+    for a, b in _runs(text):
+        if re.search("[0-9]", text[a:b]):
+            found.add((a, b))
+            found.update(m.span() for m in _RUN_PART.finditer(text, a, b) if re.search("[0-9]", m[0]))
+            found.update(m.span() for m in _KNOWN_KEY.finditer(text, a, b))
+    return sorted(found)
+
+
+def _assigned_values(text: str) -> Iterator[tuple[int, int]]:
+    for m in _ASSIGNMENT.finditer(text):
+        start = m.end()
+        if not _ASSIGNED.search(text[max(0, start - _CONTEXT_CHARS) : start]):
+            continue
+        end = text.find(text[start - 1], start, start + _LONGEST_QUOTED) if text[start - 1] in "\"'" else -1
+        if end < 0 or "\n" in text[start:end]:
+            value = _VALUE.match(text, start)
+            end = start + len(value[0].rstrip(".,;:)]}")) if value else start
+        if end > start:
+            yield start, end
 
 
 def _runs(text: str) -> list[tuple[int, int]]:
@@ -103,14 +133,18 @@ def features(text: str, start: int, end: int) -> list[float]:
         sum(c in "-_/+=" for c in run) / n,
         float(before.rstrip("\"' ").endswith(("=", ":"))),
         float(bool(_ASSIGNED.search(before))),
+        float(bool(_SURELY_ASSIGNED.search(before))),
+        float(run.isalpha()),
+        float(bool(_KNOWN_SHAPE.fullmatch(run))),
     ]
 
 
 def _weak_label(text: str, start: int, end: int) -> float:
-    """1 for a run that follows an assignment to a secret's name or has a known key's shape."""
+    """1 for a value assigned to a secret's name, unless it reads like prose ("the key: patience"), or a known key's shape."""
     run, before = text[start:end], text[max(0, start - _CONTEXT_CHARS) : start]
     value = run.rpartition("=")[2] if "=" in run.rstrip("=") else run
-    named = _ASSIGNED.search(before + run[: len(run) - len(value)])
+    names = _SURELY_ASSIGNED if value.isalpha() else _ASSIGNED
+    named = names.search(before + run[: len(run) - len(value)])
     return float(bool(named or _KNOWN_SHAPE.fullmatch(value)))
 
 
@@ -164,6 +198,10 @@ def _made_up_texts(each: int = 60) -> list[str]:
             f"{word(3)} {rng.getrandbits(rng.choice([128, 160])):032x} {word(4)}",
             f"password={''.join(rng.choices(letters, k=rng.randint(12, 24)))}",
             f'token = "{"".join(rng.choices(letters, k=rng.randint(16, 40)))}"',
+            f"password: {word(rng.randint(4, 9))}{rng.randrange(100)}",
+            f"password = {word(3).title()}{rng.randrange(10)}{word(4)}&{rng.randrange(10)} {word(5)}",
+            f"api_key: {word(rng.randint(6, 20))}",
+            f"{word(3)} key: {word(rng.randint(2, 12))} {word(4)}, {word(5)} secret: {word(rng.randint(2, 12))}",
             f"{word(6)} {word(12)}{rng.randrange(100)} {word(5)}-{rng.randrange(1990, 2030)}-{word(6)} {word(14)}",
             f"{rng.randrange(10**13, 10**17)} 20{rng.randrange(30):02}-{rng.randrange(12):02}-{rng.randrange(28):02}-{word(3)}",
             f"{word(8).title()}{rng.randrange(10)}{word(6)} {word(4)}_{word(5)}_{rng.randrange(10**4)} {word(9).upper()}{rng.randrange(1000)}",
@@ -219,13 +257,24 @@ def fit_trees(docs: DataFrame, most: int = FIT_CANDIDATES, precision: float = PR
 
 
 def all_spans(text: str, base: list[Span], trees: Trees | None) -> list[Span]:
-    """The format spans and the candidates that the trees select, in text order."""
+    """The format spans and the candidates that the trees select, in text order.
+
+    Selected candidates that overlap become one secret.  It may overlap format
+    spans, but isn't listed if one of them holds all of it.
+    """
     found = candidates(text) if trees else []
-    found = [(a, b) for a, b in found if not any(a < end and start < b for _, start, end in base)] if base else found
     if not found:
         return base
     chosen = trees.margins([features(text, a, b) for a, b in found]) >= trees.threshold
-    return sorted([*base, *(("secret", a, b) for (a, b), yes in zip(found, chosen) if yes)], key=_by_place)
+    secrets: list[Span] = []
+    for (a, b), yes in zip(found, chosen):
+        if not yes or any(start <= a and b <= end for _, start, end in base):
+            continue
+        if secrets and a < secrets[-1][2]:
+            secrets[-1] = ("secret", secrets[-1][1], max(b, secrets[-1][2]))
+        else:
+            secrets.append(("secret", a, b))
+    return sorted([*base, *secrets], key=_by_place)
 
 
 def redact(text: str, spans: list[Span]) -> str:
