@@ -24,9 +24,11 @@ UNKNOWN = "und"
 HOT_SHARE = 1e-6
 HOT_COUNT = 100_000
 #: Suffixes that one bucket holds on average.
-BUCKET_SUFFIXES = 2_000_000
-_WORDS_AT_ONCE = 1_000_000
-_DISTINCT_AT_ONCE = 500_000
+BUCKET_SUFFIXES = 1_000_000
+_WORDS_AT_ONCE = 500_000
+_DISTINCT_AT_ONCE = 300_000
+#: Keys of words that a task keeps per language.
+_KEPT_KEYS = 60_000
 #: Hash buckets in which the first phrases of a language are found before they are ranked together.
 _RANK_BUCKETS = 32
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -47,7 +49,7 @@ class _Keys(dict):
 
     def __missing__(self, word: bytes) -> int:
         key = xxh3_64_intdigest(word, self._seed) >> 1 or 1
-        if len(self) < _DISTINCT_AT_ONCE:
+        if len(self) < _KEPT_KEYS:
             self[word] = key
         return key
 
