@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -11,8 +12,13 @@ from pyspark.sql import functions as F
 
 from leadlens.operators import evaluation, propensity
 from leadlens.operators.sampling import stratified_folds, stratified_split
+from leadlens.operators.snapshots import EVENT_NUMBERS, purchase_snapshots
 from leadlens.plans.lead_jobs import LEADS_SQL, leads_of
 from leadlens.sources import storage
+from leadlens.sources.tables import read_raw
+
+#: Days of the snapshots that the model of future purchases is trained and tested on.
+SNAPSHOT_DAYS = {"train": date(2022, 7, 1), "test": date(2023, 7, 1)}
 
 SPLIT_SEED = 123
 FOLD_SEED = 123
@@ -175,8 +181,47 @@ def propensity_tuned_final(spark: SparkSession, source_dir: str, settings: int =
 def lead_targeting_payoff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Emails saved, buyers kept and money gained by emailing hot leads only, on training and unseen leads."""
     cells = propensity.feature_cells(split_leads(leads_of(spark, source_dir)), extra_keys=["split"]).repartition(1).cache()
-    model = propensity.fit_cells(cells.where(F.col("split") == "train"))
-    return evaluation.targeting_payoff(propensity.score(model, cells), weight=propensity.WEIGHT)
+    train = cells.where(F.col("split") == "train")
+    if train.select(propensity.LABEL).distinct().count() == 2:
+        scored = propensity.score(propensity.fit_cells(train), cells)
+    else:  # nothing to learn from one outcome: every lead scores alike
+        scored = cells.withColumn("prediction_score_1", F.lit(0.0))
+    return evaluation.targeting_payoff(scored, weight=propensity.WEIGHT)
+
+
+def future_purchase_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Do past events help to tell who will buy in the coming year?  One row per set of features.
+
+    Both models learn from leads as they were known on the first snapshot day
+    and are tested on those of the second; both are saved.
+    """
+    tables = (read_raw(spark, source_dir, t) for t in ("subscribers", "tags", "purchases"))
+    cells = propensity.feature_cells(purchase_snapshots(*tables, SNAPSHOT_DAYS), extra_keys=["snapshot"], numbers=EVENT_NUMBERS).cache()
+    label, weight = F.col(propensity.LABEL), F.col(propensity.WEIGHT)
+    sizes = {
+        r["snapshot"]: (int(r["n"]), int(r["buyers"]))
+        for r in cells.groupBy("snapshot").agg(F.sum(weight).alias("n"), F.sum(weight * label).alias("buyers")).collect()
+    }
+    counts = [sizes.get(name, (0, 0)) for name in SNAPSHOT_DAYS]
+    train, test = (cells.where(F.col("snapshot") == name).drop("snapshot") for name in SNAPSHOT_DAYS)
+    learnable = 0 < counts[0][1] < counts[0][0]
+
+    def measured(task: tuple) -> tuple:
+        name, numbers = task
+        auc = None
+        if learnable:
+            model = propensity.fit_cells(train, numbers=numbers)
+            save_model(spark, model, storage.work_dir(spark, source_dir, "models", f"future_purchase_{name}"))
+            scored = propensity.score(model, test, keep=[propensity.LABEL, propensity.WEIGHT])
+            auc = evaluation.rank_auc(scored, "prediction_score_1", propensity.LABEL, weight=propensity.WEIGHT).first()["auc"]
+        return (name, *counts[0], *counts[1], auc)
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        rows = list(pool.map(measured, [("profile", propensity.PROFILE_NUMBERS), ("events", EVENT_NUMBERS)]))
+    cells.unpersist()
+    return spark.createDataFrame(
+        rows, "feature_set string, n_train bigint, train_buyers bigint, n_test bigint, test_buyers bigint, test_auc double"
+    )
 
 
 def scored_leads(spark: SparkSession, source_dir: str) -> DataFrame:

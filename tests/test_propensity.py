@@ -122,11 +122,11 @@ def test_tuning_marks_one_best_setting(spark, sf001):
     assert sum(r.best for r in rows) == 1
     best = max(rows, key=lambda r: (r.mean_auc, -r.setting_id))
     assert best.best and 0.0 <= best.mean_auc <= 1.0
-    assert all("smoothing=" in r.params for r in rows)
+    assert all("trees=" in r.params for r in rows)
 
 
 def test_unknown_settings_are_errors():
-    for wrong in ({"regParam": 0.1}, {"rating_encoding": "words"}):
+    for wrong in ({"regParam": 0.1}, {"depth": 0}):
         with pytest.raises(ValueError, match="unknown"):
             propensity.settings_of(wrong)
 
@@ -137,8 +137,25 @@ def test_winning_settings_reach_the_saved_model(spark, sf0001):
     assert (row.setting_id, row.params, row.mean_auc) == (best.setting_id, best.params, best.mean_auc)
     root = storage.work_dir(spark, sf0001, "models", "propensity_tuned")
     classifier = PipelineModel.load(P.latest_model(spark, root)).stages[-1]
-    encoding = classifier.getFeaturesCol().removeprefix("features_")
-    assert propensity.describe({"smoothing": classifier.getSmoothing(), "rating_encoding": encoding}) == row.params
+    fitted = {"trees": len(classifier.trees), "depth": classifier.getMaxDepth(), "step": classifier.getStepSize()}
+    assert propensity.describe(fitted) == row.params
+
+
+def test_shared_fits_score_like_single_ones(spark, sf0001):
+    cells = P._training_folds(spark, sf0001)
+    settings = [{"trees": t, "depth": 2, "step": 0.3} for t in (3, 9)]
+    shared = propensity.random_search(cells, 10, settings)
+    for i, params in enumerate(settings, 1):
+        aucs = [r["auc"] for r in propensity.fold_metrics(cells, 10, params)]
+        assert shared[i] == pytest.approx(sum(aucs) / 10, abs=1e-12)
+
+
+def test_payoff_without_buyers_and_training_without_countries(spark, sf0001, monkeypatch):
+    leads = leads_of(spark, sf0001).withColumn("country_code", F.lit(None).cast("string"))
+    assert 0 <= propensity.score(propensity.fit(leads), leads).first().prediction_score_1 <= 1
+    monkeypatch.setattr(P, "leads_of", lambda *_: leads.withColumn("made_purchase", F.lit(0)))
+    rows = P.lead_targeting_payoff(spark, sf0001).collect()
+    assert len(rows) == 4 and all(r.monthly_lost_sales == 0 and r.buyers == 0 for r in rows)
 
 
 def test_targeting_payoff_worked_by_hand(spark):
