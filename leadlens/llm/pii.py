@@ -6,8 +6,10 @@ import hashlib
 import random
 import re
 import string
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,9 @@ _ASSIGNED = re.compile(r"(?:pass(?:word|wd|phrase)|pwd|token|secret|api[_-]?key|
 _SURELY_ASSIGNED = re.compile(r"(?:pass(?:word|wd|phrase)|pwd|api[_-]?key)\w*[\x20\"']*[:=]+[\x20\"']*$", re.I)
 _ASSIGNMENT = re.compile(r"[:=]++[\x20\"']*+")
 _VALUE = re.compile(r"[^\s\"']+")
+#: In a row of settings, a value ends where the next name begins.
+_NEXT_NAME = re.compile(r"[&;,](?=[\w.-]++=)")
+_LONGEST_LABELLED = 300
 _LONGEST_QUOTED = 200
 _KNOWN_SHAPE = re.compile(r"AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}")
 _KNOWN_KEY = re.compile(rf"(?<![A-Za-z0-9])(?:{_KNOWN_SHAPE.pattern})(?![A-Za-z0-9])")
@@ -102,49 +107,82 @@ def candidates(text: str) -> list[tuple[int, int]]:
 
 
 def _assigned_values(text: str) -> Iterator[tuple[int, int]]:
+    """What is assigned to a secret's name: up to the closing quote, or to the next name, quote or white space."""
+    values, last, end, cuts = _VALUE.finditer(text), 0, 0, []
     for m in _ASSIGNMENT.finditer(text):
         start = m.end()
         if not _ASSIGNED.search(text[max(0, start - _CONTEXT_CHARS) : start]):
             continue
-        end = text.find(text[start - 1], start, start + _LONGEST_QUOTED) if text[start - 1] in "\"'" else -1
-        if end < 0 or "\n" in text[start:end]:
-            value = _VALUE.match(text, start)
-            end = start + len(value[0].rstrip(".,;:)]}")) if value else start
-        if end > start:
-            yield start, end
+        quoted = text.find(text[start - 1], start, start + _LONGEST_QUOTED) if text[start - 1] in "\"'" else -1
+        if quoted >= 0 and "\n" not in text[start:quoted]:
+            if quoted > start:
+                yield start, quoted
+            continue
+        # Many names may lie in one run of text, so its end and cuts are looked up once.
+        while last <= start and (value := next(values, None)):
+            last, end = value.end(), value.start() + len(value[0].rstrip(".,;:)]}"))
+            cuts = [c.start() for c in _NEXT_NAME.finditer(text, value.start(), value.end())] if last > start else []
+        at = bisect_left(cuts, start)
+        stop = cuts[at] if at < len(cuts) else end
+        if start < stop <= last:
+            yield start, stop
 
 
 def _runs(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in _RUN.finditer(text)]
 
 
-def features(text: str, start: int, end: int) -> list[float]:
-    """Format and context of one candidate."""
-    run, before = text[start:end], text[max(0, start - _CONTEXT_CHARS) : start]
-    n = len(run)
-    changes = sum(a.isdigit() != b.isdigit() for a, b in zip(run, run[1:]))
-    return [
-        float(min(n, 200)),
-        sum(c.isdigit() for c in run) / n,
-        sum(c.isupper() for c in run) / n,
-        sum(c.islower() for c in run) / n,
-        len(set(run[:200])) / min(n, 200),
-        changes / n,
-        sum(c in "-_/+=" for c in run) / n,
-        float(before.rstrip("\"' ").endswith(("=", ":"))),
-        float(bool(_ASSIGNED.search(before))),
-        float(bool(_SURELY_ASSIGNED.search(before))),
-        float(run.isalpha()),
-        float(bool(_KNOWN_SHAPE.fullmatch(run))),
-    ]
+class Measured:
+    """A text with running counts of its kinds of characters, so that the features of a span cost the same at any length."""
+
+    def __init__(self, text: str):
+        self.text = text
+        kinds = _KIND_OF[np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"), 128)]
+        digit = kinds == 0
+        marks = [digit, kinds == 1, kinds == 2, kinds == 3, kinds == 4, np.append(False, digit[1:] != digit[:-1])[: len(text)]]
+        self._sums = np.zeros((len(text) + 1, len(marks)), np.int64)
+        np.cumsum(np.transpose(marks), axis=0, out=self._sums[1:])
+
+    def features(self, start: int, end: int) -> list[float]:
+        """Format and context of one candidate."""
+        n, before = end - start, self.text[max(0, start - _CONTEXT_CHARS) : start]
+        digits, upper, lower, symbols, other, _ = (self._sums[end] - self._sums[start]).tolist()
+        changes = int(self._sums[end, 5] - self._sums[start + 1, 5])
+        run = self.text[start : min(end, start + 200)]
+        return [
+            float(min(n, 200)),
+            digits / n,
+            upper / n,
+            lower / n,
+            len(set(run)) / len(run),
+            changes / n,
+            symbols / n,
+            float(before.rstrip("\"' ").endswith(("=", ":"))),
+            float(bool(_ASSIGNED.search(before))),
+            float(bool(_SURELY_ASSIGNED.search(before))),
+            float(upper + lower + other == n),
+            float(n <= 64 and bool(_KNOWN_SHAPE.fullmatch(run))),
+        ]
+
+
+def _kinds() -> np.ndarray:
+    """Kind of each ASCII character: digit, capital, small letter, joining symbol; letters beyond ASCII are 4, the rest 5."""
+    kinds = np.full(129, 5, np.int8)
+    for kind, members in enumerate((string.digits, string.ascii_uppercase, string.ascii_lowercase, "-_/+=")):
+        kinds[[ord(c) for c in members]] = kind
+    kinds[128] = 4
+    return kinds
+
+
+_KIND_OF = _kinds()
 
 
 def _weak_label(text: str, start: int, end: int) -> float:
     """1 for a value assigned to a secret's name, unless it reads like prose ("the key: patience"), or a known key's shape."""
-    run, before = text[start:end], text[max(0, start - _CONTEXT_CHARS) : start]
+    run, before = text[max(start, end - _LONGEST_LABELLED) : end], text[max(0, start - _CONTEXT_CHARS) : start]
     value = run.rpartition("=")[2] if "=" in run.rstrip("=") else run
     names = _SURELY_ASSIGNED if value.isalpha() else _ASSIGNED
-    named = names.search(before + run[: len(run) - len(value)])
+    named = names.search((before + run[: len(run) - len(value)])[-2 * _CONTEXT_CHARS :])
     return float(bool(named or _KNOWN_SHAPE.fullmatch(value)))
 
 
@@ -178,8 +216,9 @@ def _examples(text: str | None) -> Iterator[tuple[list[float], float]]:
     text = text or ""
     found = candidates(text)
     words = sorted({*_runs(text)} - {*found})[: len(found)] if found else []
+    measured = Measured(text) if found else None
     for a, b in found + words:
-        yield features(text, a, b), _weak_label(text, a, b)
+        yield measured.features(a, b), _weak_label(text, a, b)
 
 
 def _made_up_texts(each: int = 60) -> list[str]:
@@ -221,8 +260,8 @@ def fit_trees(docs: DataFrame, most: int = FIT_CANDIDATES, precision: float = PR
 
     Labels are weak: assignments to a secret's name and shapes of known keys
     count as secrets, other candidates don't.  The threshold is the lowest
-    margin at which the held-back candidates reach ``precision``.  Without any
-    candidate in ``docs`` no trees are needed, and None is returned.
+    margin at which the held-back candidates reach ``precision``, or the one where
+    they come closest to it.  Without any candidate in ``docs`` no trees are needed, and None is returned.
     """
     spark = docs.sparkSession
     sample = docs.select(F.col("text").cast("string")).mapInArrow(_sampled, "x array<double>, label double").take(most)
@@ -252,8 +291,9 @@ def fit_trees(docs: DataFrame, most: int = FIT_CANDIDATES, precision: float = PR
     margins, labels = fitted.margins([r["x"] for r in held]), np.array([r["label"] for r in held])
     order = np.argsort(-margins, kind="stable")
     right = np.cumsum(labels[order]) / np.arange(1, len(order) + 1)
-    last = np.flatnonzero((right >= precision) & np.append(np.diff(margins[order]) < 0, True))
-    return replace(fitted, threshold=float(margins[order][last[-1]])) if len(last) else None
+    cuts = np.flatnonzero(np.append(np.diff(margins[order]) < 0, True))
+    good = cuts[right[cuts] >= min(precision, right[cuts].max())]
+    return replace(fitted, threshold=float(margins[order][good[-1]]))
 
 
 def all_spans(text: str, base: list[Span], trees: Trees | None) -> list[Span]:
@@ -265,10 +305,13 @@ def all_spans(text: str, base: list[Span], trees: Trees | None) -> list[Span]:
     found = candidates(text) if trees else []
     if not found:
         return base
-    chosen = trees.margins([features(text, a, b) for a, b in found]) >= trees.threshold
+    measured = Measured(text)
+    chosen = trees.margins([measured.features(a, b) for a, b in found]) >= trees.threshold
+    starts, reached = [start for _, start, _ in base], list(accumulate((end for _, _, end in base), max))
     secrets: list[Span] = []
     for (a, b), yes in zip(found, chosen):
-        if not yes or any(start <= a and b <= end for _, start, end in base):
+        before = bisect_right(starts, a)
+        if not yes or (before and reached[before - 1] >= b):
             continue
         if secrets and a < secrets[-1][2]:
             secrets[-1] = ("secret", secrets[-1][1], max(b, secrets[-1][2]))

@@ -13,7 +13,8 @@ WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
-#: Frequent function words of English, French, German and Spanish.
+#: Frequent function words of English, French, German and Spanish, and the codes of these languages.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = (
     "the", "of", "and", "to", "a", "in", "is", "that", "it", "for", "was", "on", "with", "as", "be", "this", "by",
     "are", "at", "from", "or", "an", "not", "have", "de", "la", "le", "et", "les", "des", "en", "un", "une", "du",
@@ -25,7 +26,7 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """A measure must lie within [low, high]; short texts, under ``from_words`` words, are excused."""
+    """A measure must lie within [low, high]; short texts, under ``from_words`` words, and null measures are excused."""
 
     measure: str
     low: float | None = None
@@ -82,6 +83,13 @@ def _ratio(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, part / whole).otherwise(F.lit(0.0))
 
 
+def _has_stop_words(docs: DataFrame) -> Column:
+    """Whether a document is in a language whose stop words are known; without a column ``lang`` none is."""
+    if "lang" not in docs.columns:
+        return F.lit(False)
+    return F.lower(F.col("lang").cast("string")).substr(1, 2).isin(*STOP_WORD_LANGUAGES)
+
+
 def compile_rules(rules: tuple[Rule, ...] = RULES) -> Column:
     """One boolean expression for a threshold table: true when every rule holds."""
     verdict = F.lit(True)
@@ -91,7 +99,7 @@ def compile_rules(rules: tuple[Rule, ...] = RULES) -> Column:
             holds = holds & (value >= rule.low)
         if rule.high is not None:
             holds = holds & (value <= rule.high)
-        verdict = verdict & ((F.col("n_words") < rule.from_words) | holds)
+        verdict = verdict & ((F.col("n_words") < rule.from_words) | F.coalesce(holds, F.lit(True)))
     return verdict
 
 
@@ -100,7 +108,8 @@ def measure(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     Words are runs of anything but ASCII white space.  A null or empty text has
     no words, so it fails the base test (under ten words, or over 20% of words
-    in repeated five-word windows).  Columns of ``docs`` that bear the name of
+    in repeated five-word windows).  ``stop_word_ratio`` is null, and its rule holds,
+    where ``lang`` names no language with known stop words.  Columns of ``docs`` that bear the name of
     a measure are replaced.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -119,7 +128,7 @@ def measure(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
                 "n_repeat_words": _repeated_words(F.col("_words")),
                 "n_shouts": F.regexp_count(text, F.lit("!!")).cast("long"),
                 "n_lines": F.size("_lines").cast("long"),
-                "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(*STOP_WORDS))).cast("long"),
+                "n_stop_words": F.size(F.filter("_words", lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long"),
             }
         )
         .drop("_words", "_lines")
@@ -130,7 +139,7 @@ def measure(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
             "mean_word_length": _ratio(F.col("word_chars"), n),
             "symbol_ratio": _ratio(F.col("n_symbols"), n),
             "shout_ratio": _ratio(F.col("n_shouts"), n),
-            "stop_word_ratio": _ratio(F.col("n_stop_words"), n),
+            "stop_word_ratio": F.when(_has_stop_words(docs), _ratio(F.col("n_stop_words"), n)),
             "repeated_line_ratio": _ratio(F.col("n_dup_lines"), F.col("n_lines")),
             "base_failed": (n < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n),
         }
@@ -146,4 +155,4 @@ def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts, ratios and verdict for every document of the source."""
-    return measure(read_table(spark, source_dir, "documents", "doc_id", "text")).drop("text")
+    return measure(read_table(spark, source_dir, "documents", "doc_id", "text", "lang")).drop("text", "lang")

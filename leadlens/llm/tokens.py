@@ -28,7 +28,7 @@ def tokenizer_path(name: str) -> str:
 class Encoder:
     """Token ids of texts as little-endian unsigned 32-bit integers, without added special tokens.
 
-    Strings of special tokens in a text are ordinary text.
+    Strings of special tokens in a text become those tokens, as the library has it.
     """
 
     def __init__(self, path: str):
@@ -36,7 +36,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
         # A word in a row of words begins with the token that holds its space, or ends with one that bears the suffix.
         self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
@@ -50,8 +49,9 @@ class Encoder:
 
     def _learn(self, new: list[str]) -> None:
         """Encode parts and keep their ids; words with a space in front are encoded many at once."""
-        words = [p for p in new if p[0] == " " and p[1:].isalpha()]
-        others = [p for p in new if not (p[0] == " " and p[1:].isalpha())]
+        words, others = [], []
+        for part in new:
+            (words if part[0] == " " and part[1:].isalpha() else others).append(part)
         rows = [words[i : i + _WORDS_AT_ONCE] for i in range(0, len(words), _WORDS_AT_ONCE)]
         for row, ids in zip(rows, self._encode_parts(["".join(r) for r in rows])):
             at = 4 * np.flatnonzero(self._edge[np.frombuffer(ids, "<u4")])
@@ -69,7 +69,7 @@ class Encoder:
             known.clear()
         new = list(set().union(*parts).difference(known))
         self._learn(new)
-        ids = [b"".join([known[p] for p in ps]) for ps in parts]
+        ids = [b"".join(map(known.__getitem__, ps)) for ps in parts]
         for p in new:
             if len(p) > _LONGEST_KEPT_PART:
                 del known[p]

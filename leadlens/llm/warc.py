@@ -7,6 +7,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from itertools import groupby
 
 import pyarrow as pa
@@ -21,6 +22,8 @@ REVISIT_BYTES = 1000
 #: Ranges closer than this are read in one request, and one request reads at most so much.
 GAP_BYTES = 64 << 10
 READ_BYTES = 8 << 20
+#: Bytes of records that one task reads.
+TASK_BYTES = 64 << 20
 
 _INDEX = "archive string, offset long, length long, url string, digest string"
 _RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -32,11 +35,12 @@ def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _record_id(page_id: int | None) -> str:
-    return f"<urn:page:{'' if page_id is None else page_id}>"
+    """An id by page, or one of its own for a record without a page."""
+    return f"<urn:uuid:{uuid.uuid4()}>" if page_id is None else f"<urn:page:{page_id}>"
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One record as its own gzip member; with ``refers_to`` it is a revisit, without payload."""
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, written: str) -> bytes:
+    """One record of the time ``written`` as its own gzip member; with ``refers_to`` it is a revisit, without payload."""
     target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or "")
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http + (payload if refers_to is None else b"")
@@ -44,6 +48,7 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, re
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
         f"WARC-Record-ID: {_record_id(page_id)}",
+        f"WARC-Date: {written}",
         f"WARC-Target-URI: {target}",
         f"WARC-Payload-Digest: sha1:{digest}",
         "Content-Type: application/http; msgtype=response",
@@ -61,8 +66,8 @@ def parse_record(data: bytes) -> tuple[int | None, int, str, str, int | None, by
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
 
     def number(name: str) -> int | None:
-        digits = fields.get(name, "")[len("<urn:page:") : -1]
-        return int(digits) if digits else None
+        page = re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))
+        return int(page[1]) if page else None
 
     size = int(re.search(rb"Content-Length: (\d+)", http)[1])
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
@@ -71,7 +76,7 @@ def parse_record(data: bytes) -> tuple[int | None, int, str, str, int | None, by
     return number("WARC-Record-ID"), size, digest, fields["WARC-Type"], number("WARC-Refers-To"), payload
 
 
-def _write(folder: str):
+def _write(folder: str, written: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One archive per task.  A task that is run again writes a new file; only what it returns is in the index."""
         store, path = _file_system(folder)
@@ -82,7 +87,7 @@ def _write(folder: str):
                 if out is None:
                     store.create_dir(path, recursive=True)
                     out = store.open_output_stream(f"{path}/{name}", compression=None)
-                data = record(page_id, url, (html or "").encode(), digest, refers_to)
+                data = record(page_id, url, (html or "").encode(), digest, refers_to, written)
                 out.write(data)
                 index.append((name, at, len(data), url, digest))
                 at += len(data)
@@ -103,8 +108,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     A null html is an empty payload.  Of equal payloads of ``REVISIT_BYTES``
     or more, rows with the largest page_id hold the response and the others
-    refer to it; with no page_id among them, each is a response.
+    refer to it; with no page_id among them, each is a response.  Rows that
+    repeat a page_id each get a record.
     """
+    written = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("html"))
     rows = rows.withColumn("digest", F.sha1(F.encode("html", "UTF-8")))
@@ -116,7 +123,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     )
     refers_to = F.when(F.col("page_id").isNull() | (F.col("page_id") != F.col("first")), F.col("first"))
     marked = rows.join(kept, rows["digest"] == kept["same"], "left").select("page_id", "url", "html", "digest", refers_to.alias("refers_to"))
-    return staged(marked.mapInArrow(_write(folder), _INDEX), "archive-index")
+    return staged(marked.mapInArrow(_write(folder, written), _INDEX), "archive-index")
 
 
 def _read(folder: str, with_payload: bool):
@@ -150,7 +157,8 @@ def _read(folder: str, with_payload: bool):
 def read_records(index: DataFrame, folder: str, with_payload: bool = False) -> DataFrame:
     """Read the records that ``index`` names: sorted by place, with near ranges of an archive in one request."""
     ranges = index.select("archive", "offset", "length")
-    ordered = ranges.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    tasks = 1 + (ranges.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    ordered = ranges.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
     return ordered.mapInArrow(_read(folder, with_payload), _RECORD + (", payload binary" if with_payload else ""))
 
 

@@ -27,7 +27,6 @@ def check_layout(rows, capacity):
 
 def test_pieces_carry_the_tokens_of_whole_texts(spark, odd_docs, sf0001):
     tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     extra = [(1000, "two  spaces \n\n and\n lines\n\n\nend  "), (1001, " lead'll   x\x1cy <|endoftext|> it's"), (1002, "\n")]
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
     docs = docs.union(spark.createDataFrame(extra, "doc_id long, text string"))

@@ -54,3 +54,13 @@ def test_no_rows(no_docs):
 def test_runs_in_built_in_functions_only(odd_docs):
     plan = quality.measure(odd_docs)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_stop_words_count_only_where_they_are_known(spark):
+    # Made up for the test: Russian prose, English prose in capitals, and words in no order.
+    russian = " ".join(f"дом{chr(1072 + i % 30)}{chr(1072 + i // 30)} стоит" + "а" * (i % 5) for i in range(40))
+    capitals = " ".join(f"THE HOUSE{chr(65 + i % 26)} OF STREET{chr(65 + i // 26)}X" for i in range(30))
+    jumble = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(80))
+    rows = [(1, russian, "ru"), (2, russian, None), (3, capitals, "en"), (4, jumble, "en"), (5, jumble, "EN-us")]
+    kept = quality.keep_good(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 3]

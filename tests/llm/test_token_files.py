@@ -18,7 +18,6 @@ def test_files_hold_every_document_in_order(spark, odd_docs, sf0001, tmp_path, t
     token_files.write_token_files(docs, str(tmp_path / "ids"), path)
     got = sorted(token_files.read_token_files(spark, str(tmp_path / "ids")).collect(), key=lambda r: r["doc_id"])
     tokenizer, start = Tokenizer.from_file(path), 0
-    tokenizer.encode_special_tokens = True
     for row, doc in zip(got, docs.orderBy("doc_id").collect(), strict=True):
         ids = [*tokenizer.encode(doc["text"] or "", add_special_tokens=False).ids, 2]
         assert (row["doc_id"], row["start"], row["n_tokens"], row["ids"]) == (doc["doc_id"], start, len(ids), ids)

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import gzip
 import hashlib
+import re
 
 from leadlens.llm import warc
 
@@ -28,3 +30,22 @@ def test_archives_give_back_every_page(spark, sf0001, tmp_path):
 def test_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_records(warc.write_archives(pages, str(tmp_path)), str(tmp_path)).count() == 0
+
+
+def test_records_have_every_mandatory_header():
+    for page_id, refers_to in ((1, None), (1, 2), (None, None)):
+        head = gzip.decompress(warc.record(page_id, "u", b"x", "d", refers_to, "2024-01-02T03:04:05Z")).split(b"\r\n\r\n")[0].decode()
+        version, *lines = head.split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        assert version == "WARC/1.1" and len(fields) == len(lines)
+        assert {"WARC-Record-ID", "Content-Length", "WARC-Date", "WARC-Type"} <= set(fields)
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"])
+    ids = {warc.parse_record(warc.record(None, "u", b"x", hashlib.sha1(b"x").hexdigest(), None, ""))[0], warc._record_id(None), warc._record_id(None)}
+    assert len(ids) == 3 and None in ids
+
+
+def test_reading_is_spread_by_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "TASK_BYTES", 2000)
+    pages = spark.createDataFrame([(i, "u", f"page {i}") for i in range(200)], "page_id long, url string, html string")
+    records = warc.read_records(warc.write_archives(pages, str(tmp_path)), str(tmp_path))
+    assert records.count() == 200 and records.rdd.getNumPartitions() > 10
