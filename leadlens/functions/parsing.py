@@ -57,3 +57,8 @@ def whole_number(value: Column | str) -> Column:
     v = _col(value)
     finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
     return F.when(finite, v.try_cast("bigint")).cast("bigint")
+
+
+def utc_day(timestamp: str) -> Column:
+    """The UTC day of a timestamp column, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / 86_400_000_000).cast("int"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.functions.arith import ratio
+from leadlens.operators.running import with_running_sums
 
 
 def _group_columns(group: str | Sequence[str] | None) -> list[str]:
@@ -54,10 +55,13 @@ def rank_auc(
     if not nulls_lowest:
         counts = counts.where(F.col("_score").isNotNull())
     keys = _group_columns(group)
-    below = (
-        Window.partitionBy(*keys).orderBy(F.col("_score").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    ranked = counts.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0.0)))
+    if keys:
+        below = (
+            Window.partitionBy(*keys).orderBy(F.col("_score").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+        )
+        ranked = counts.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0.0)))
+    else:
+        ranked = with_running_sums(counts, "_score", ["_neg"]).withColumn("_neg_below", F.col("_neg_in_all") - F.col("_neg_so_far"))
     total = ranked.groupBy(*keys).agg(
         F.sum("_pos").alias("p"),
         F.sum("_neg").alias("n"),
@@ -119,14 +123,12 @@ def score_threshold_table(scored: DataFrame, score: str = "prediction_score_1",
     counts = scored.groupBy(score).agg(
         F.count(F.lit(1)).alias("leads"), F.coalesce(F.sum(label), F.lit(0)).cast("bigint").alias("buyers")
     )
-    running = Window.orderBy(F.col(score).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = Window.partitionBy()
-    return counts.select(
+    return with_running_sums(counts, score, ["leads", "buyers"]).select(
         score,
         "leads",
         "buyers",
-        ratio(F.sum("leads").over(running), F.sum("leads").over(everything)).alias("cumulative_lead_share"),
-        ratio(F.sum("buyers").over(running), F.sum("buyers").over(everything)).alias("cumulative_buyer_share"),
+        ratio("leads_so_far", "leads_in_all").alias("cumulative_lead_share"),
+        ratio("buyers_so_far", "buyers_in_all").alias("cumulative_buyer_share"),
     ).orderBy(F.col(score).desc_nulls_last())
 
 
@@ -171,9 +173,6 @@ def targeting_payoff(
     """
     counts = score_counts(scored, score, label, weight, group="split").withColumn("_all", F.col("_pos") + F.col("_neg"))
     counts = counts.cache()
-    above = Window.orderBy(F.col("_score").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy()
-
     def money(df: DataFrame) -> DataFrame:
         lost = F.when(F.col("buyers") > 0, SALES_PER_LEAD * F.col("leads") * (1 - F.col("hot_buyers") / F.col("buyers")))
         return (
@@ -183,12 +182,12 @@ def targeting_payoff(
         )
 
     cuts = money(
-        counts.where(F.col("split") == "train").select(
+        with_running_sums(counts.where(F.col("split") == "train"), "_score", ["_all", "_pos"]).select(
             F.col("_score").alias("threshold"),
-            F.sum("_all").over(whole).alias("leads"),
-            F.sum("_pos").over(whole).alias("buyers"),
-            F.sum("_all").over(above).alias("hot_leads"),
-            F.sum("_pos").over(above).alias("hot_buyers"),
+            F.col("_all_in_all").alias("leads"),
+            F.col("_pos_in_all").alias("buyers"),
+            F.col("_all_so_far").alias("hot_leads"),
+            F.col("_pos_so_far").alias("hot_buyers"),
         )
     )
     kept = F.col("hot_buyers") >= coverage * F.col("buyers") - 1e-9

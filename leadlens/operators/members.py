@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.functions.arith import ratio
+from leadlens.functions.parsing import utc_day
 from leadlens.operators.leads import flag_buyers
 from leadlens.operators.typed import type_purchases, type_subscribers
 
@@ -100,10 +101,10 @@ def last_event_credit(subscribers: DataFrame, tags: DataFrame, purchases: DataFr
         .agg(F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("unit_price", F.lit(0.0))).alias("revenue"))
     )
     # The smallest of these is the latest event, and among equally late ones the first tag.
-    event = F.struct((-F.unix_micros("tagged_at")).alias("before"), F.col("tag").alias("tag"), F.to_date("tagged_at").alias("day"))
+    event = F.struct((-F.unix_micros("tagged_at")).alias("before"), F.col("tag").alias("tag"), utc_day("tagged_at").alias("day"))
     daily = (
         tags.where(F.col("tag").isNotNull() & F.col("tagged_at").isNotNull())
-        .groupBy("mailchimp_id", F.to_date("tagged_at").alias("day"))
+        .groupBy("mailchimp_id", utc_day("tagged_at").alias("day"))
         .agg(F.min(event).alias("event"))
     )
     wanted = (
