@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.functions.parsing import REQUEST_RATING_PATTERN
@@ -113,6 +114,53 @@ def test_merge_counts_early_tags_and_is_idempotent(spark):
     assert current_leads(spark, root).exceptAll(everything).count() == 0
 
 
+def lead_files(root: str) -> dict[str, set[str]]:
+    """The files that now hold each bucket of the lead table."""
+    found: dict[str, set[str]] = {}
+    for path in current_leads(SparkSession.active(), root).inputFiles():
+        found.setdefault(path.split("_bucket=")[1].split("/")[0], set()).add(path)
+    return found
+
+
+def test_merge_leaves_untouched_buckets_in_their_files(spark, sf0001):
+    subs, tags, buys = (read_raw(spark, sf0001, t) for t in ("subscribers", "tags", "purchases"))
+    root = fresh() + "/state"
+    bought = buys.where("user_email IS NOT NULL").select("user_email")
+    buyer = subs.join(bought, "user_email", "left_semi").orderBy("mailchimp_id").first()
+    tagged = subs.orderBy(F.desc("mailchimp_id")).first()
+    late_buy = F.coalesce(F.col("user_email") == buyer.user_email, F.lit(False))
+    late_tag = F.col("mailchimp_id") == tagged.mailchimp_id
+    merge_batch(spark, root, "most", subs, tags.where(~late_tag), buys.where(~late_buy))
+    before = lead_files(root)
+    rewritten = merge_batch(spark, root, "rest", subs.limit(0), tags.where(late_tag), buys.where(late_buy))
+    after = lead_files(root)
+    assert 1 <= len(rewritten) <= 4 and len(before) == 64
+    assert {b for b in after if after[b] != before.get(b)} == {str(b) for b in rewritten}
+    everything = build_leads(subs, tags, buys)
+    assert current_leads(spark, root).exceptAll(everything).count() == 0
+    assert everything.exceptAll(current_leads(spark, root)).count() == 0
+
+
+def test_merge_replaces_subscribers_and_ignores_an_unfinished_version(spark):
+    subs_schema = "mailchimp_id bigint, user_email string, member_rating double, optin_time string, country_code string"
+    no_tags = spark.createDataFrame([], "mailchimp_id bigint, tag string, tagged_at timestamp")
+    no_buys = spark.createDataFrame([], "user_email string, product_id bigint, purchased_at string")
+    # Made-up rows: subscriber 1 changes address, so an earlier purchase no longer matches.
+    old = spark.createDataFrame([(1, "a@x.test", 3.0, None, "us"), (2, None, None, None, None)], subs_schema)
+    new = spark.createDataFrame([(1, "z@x.test", 4.0, None, "de")], subs_schema)
+    bought = spark.createDataFrame([("a@x.test", 5, None), (None, 6, None)], no_buys.schema)
+    root = fresh() + "/state"
+    merge_batch(spark, root, "one", old, no_tags, bought)
+    assert {r.mailchimp_id: r.made_purchase for r in current_leads(spark, root).collect()} == {1: 1, 2: 0}
+    # An interrupted merge leaves a version without a manifest.
+    os.makedirs(f"{root}/v=99999999999999999999-stopped/leads/_bucket=1")
+    merge_batch(spark, root, "two", new, no_tags, no_buys)
+    got = {r.mailchimp_id: (r.user_email, r.member_rating, r.made_purchase) for r in current_leads(spark, root).collect()}
+    assert got == {1: ("z@x.test", 4, 0), 2: (None, None, 0)}
+    assert merge_batch(spark, root, "three", new.limit(0), no_tags, no_buys) == set()
+    assert current_leads(spark, root).count() == 2
+
+
 def test_csv_ingest_quarantines_bad_lines_and_checks_headers(spark):
     folder = fresh()
     # Made-up sales lines, one with an unparseable date.
