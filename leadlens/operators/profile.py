@@ -3,21 +3,23 @@
 Each profile is one or two aggregation passes over the table, with map-side
 partial aggregation; results are small tables (a few rows per column).
 Driver-side work is limited to bounded metadata such as per-column minima.
-Exact quantiles keep one counter per distinct value, which suits columns
-like ratings and counts; the approximate forms use quantile sketches and
-HyperLogLog and stay bounded for any cardinality.
+Exact quantiles narrow down the values around each rank in a few passes; the
+approximate forms use quantile sketches and HyperLogLog in a single one.  Both
+stay bounded for any cardinality.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadlens.operators.kpis import estimated_distinct
+from leadlens.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -69,10 +71,12 @@ def profile_numeric(
     with rank error ``1/accuracy`` when ``approximate``.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
+    quartiles = [0.25, 0.5, 0.75]
+    exact = {} if approximate else exact_quantiles(df, columns, quartiles)
     stats = []
     for c in columns:
         x = F.col(c).cast("double")
-        q = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy) if approximate else F.percentile(x, [0.25, 0.5, 0.75])
+        q = F.percentile_approx(x, quartiles, accuracy) if approximate else F.array(*[F.lit(v) for v in exact[c]])
         stats.append(
             F.struct(
                 F.count(x).alias("count"),
@@ -209,89 +213,91 @@ def associations(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
     Two numerics: Pearson correlation over rows where both are present.
     Category and numeric: correlation ratio (square root of between-group
     over total sum of squares of the numeric; null category is a group).
-    Two categories: symmetric uncertainty coefficient.  Values are null when
-    undefined.
+    Two categories: symmetric uncertainty coefficient, ``2 * I(a; b) / (H(a) + H(b))``
+    with null as a category.  Values are null when undefined.
+
+    The table is read once: grouping sets give the groups of all rows, of each
+    category and of each pair of categories together, and these groups are
+    summed to one row per set.
     """
     spark = df.sparkSession
+    numeric_pairs = list(combinations(sorted(numeric), 2))
+    category_pairs = list(combinations(sorted(categorical), 2))
+    sets = [(), *[(c,) for c in categorical], *category_pairs]
+    rows = df.select(
+        F.lit(0).alias("_all"),
+        *[F.col(c).alias(f"c{i}") for i, c in enumerate(categorical)],
+        *[F.col(x).cast("double").alias(f"x{i}") for i, x in enumerate(numeric)],
+    )
+    place = {c: f"c{i}" for i, c in enumerate(categorical)} | {x: f"x{i}" for i, x in enumerate(numeric)}
+    keys = [place[c] for c in categorical]
+    moments = []
+    for x in (place[x] for x in numeric):
+        moments += [F.count(x).alias(f"n_{x}"), F.avg(x).alias(f"m_{x}"), F.var_pop(x).alias(f"v_{x}")]
+    for i, (a, b) in enumerate(numeric_pairs):
+        xa, xb = F.col(place[a]), F.col(place[b])
+        xa, xb = F.when(xb.isNotNull(), xa), F.when(xa.isNotNull(), xb)
+        moments.append(F.try_divide(F.covar_pop(xa, xb), F.stddev_pop(xa) * F.stddev_pop(xb)).alias(f"p{i}"))
+    groups = rows.groupingSets([["_all", *[place[c] for c in s]] for s in sets], "_all", *keys).agg(
+        F.grouping_id("_all", *keys).alias("_set"), F.count(F.lit(1)).alias("n"), *moments
+    )
+    sums = [F.count(F.lit(1)).alias("groups"), F.sum("n").alias("n"), F.sum(F.col("n") * F.log("n")).alias("n_log_n")]
+    for x in (place[x] for x in numeric):
+        n, m = F.col(f"n_{x}"), F.col(f"m_{x}")
+        sums += [
+            F.sum(n).alias(f"n_{x}"),
+            F.sum(n * m * m).alias(f"s2_{x}"),
+            F.sum(n * m).alias(f"s1_{x}"),
+            F.first(f"v_{x}").alias(f"v_{x}"),
+        ]
+    sums += [F.first(f"p{i}").alias(f"p{i}") for i in range(len(numeric_pairs))]
+    by_set = {r["_set"]: r for r in groups.groupBy("_set").agg(*sums).collect()}
+
+    def summed(*columns: str):
+        left_out = [0 if c in columns else 1 for c in categorical]
+        return by_set.get(int("0" + "".join(map(str, left_out)), 2))
+
+    def entropy(*columns: str) -> float:
+        s = summed(*columns)
+        return math.log(s["n"]) - s["n_log_n"] / s["n"] if s["groups"] > 1 else 0.0
+
+    every = summed()
     results: list[tuple[str, str, str, float | None]] = []
-    pearson_aggs = []
-    pairs = []
-    for i, a in enumerate(numeric):
-        for b in numeric[i + 1 :]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa = F.when(both, F.col(a).cast("double"))
-            xb = F.when(both, F.col(b).cast("double"))
-            value = F.try_divide(F.covar_pop(xa, xb), F.stddev_pop(xa) * F.stddev_pop(xb))
-            pearson_aggs.append(value.alias(f"p{len(pairs)}"))
-            pairs.append((a, b))
-    totals = [F.count(F.col(x)).alias(f"n_{x}") for x in numeric] + [
-        F.var_pop(F.col(x).cast("double")).alias(f"v_{x}") for x in numeric
-    ]
-    overall = df.agg(*pearson_aggs, *totals).collect()[0] if numeric else {}
-    for idx, (a, b) in enumerate(pairs):
-        v = overall[f"p{idx}"]
-        a, b = sorted((a, b))
-        results.append((a, b, "pearson", None if v is None or math.isnan(v) else float(v)))
-    for cat in categorical if numeric else []:
-        groups = df.groupBy(cat).agg(
-            *[F.count(F.col(x)).alias(f"n_{x}") for x in numeric],
-            *[F.avg(F.col(x).cast("double")).alias(f"m_{x}") for x in numeric],
-        )
-        sums = groups.agg(
-            *[F.sum(F.col(f"n_{x}") * F.col(f"m_{x}") * F.col(f"m_{x}")).alias(f"s2_{x}") for x in numeric],
-            *[F.sum(F.col(f"n_{x}") * F.col(f"m_{x}")).alias(f"s1_{x}") for x in numeric],
-        ).collect()[0]
-        for x in numeric:
-            n = overall[f"n_{x}"]
-            var = overall[f"v_{x}"]
-            value = None
-            if n and var is not None and var > 0:
-                between = sums[f"s2_{x}"] - sums[f"s1_{x}"] ** 2 / n
-                value = math.sqrt(max(between, 0.0) / (n * var))
-            a, b = sorted((cat, x))
-            results.append((a, b, "correlation_ratio", value))
-    for i, a in enumerate(categorical):
-        for b in categorical[i + 1 :]:
-            first, second = sorted((a, b))
-            results.append((first, second, "uncertainty", uncertainty_coefficient(df, a, b)))
+    for i, (a, b) in enumerate(numeric_pairs):
+        v = every[f"p{i}"] if every else None
+        results.append((a, b, "pearson", None if v is None or math.isnan(v) else v))
+    for c in categorical:
+        for name in numeric:
+            x, value = place[name], None
+            if every and every[f"n_{x}"] and every[f"v_{x}"] > 0:
+                s = summed(c)
+                between = s[f"s2_{x}"] - s[f"s1_{x}"] ** 2 / s[f"n_{x}"]
+                value = math.sqrt(max(between, 0.0) / (s[f"n_{x}"] * every[f"v_{x}"]))
+            results.append((*sorted((c, name)), "correlation_ratio", value))
+    for a, b in category_pairs:
+        value = None
+        if every and entropy(a) + entropy(b) > 0:
+            value = max(0.0, 2.0 * (1 - entropy(a, b) / (entropy(a) + entropy(b))))
+        results.append((a, b, "uncertainty", value))
     results.sort(key=lambda r: (r[0], r[1]))
     return spark.createDataFrame(results, "col_a string, col_b string, kind string, value double")
 
 
-def _entropy(counts: DataFrame, total: int) -> Column:
-    p = F.col("n") / F.lit(float(total))
-    return F.coalesce(F.sum(-p * F.log(p)), F.lit(0.0))
-
-
-def uncertainty_coefficient(df: DataFrame, a: str, b: str) -> float | None:
-    """Symmetric uncertainty of two categories: ``2 * I(a; b) / (H(a) + H(b))``, null category included.
+def table_preview(df: DataFrame, examples: int = 5) -> DataFrame:
+    """Row count, column types and a few non-null example values per column, in schema order.
 
-    Entropies come from grouped counts: pairs first, then each side from the
-    pair counts, so the table is scanned once.  Null when both entropies are 0.
+    Examples come from the first rows; only a column that is mostly null there is searched further.
     """
-    pairs = df.groupBy(a, b).agg(F.count(F.lit(1)).alias("n")).cache()
-    total = pairs.agg(F.sum("n")).collect()[0][0] or 0
-    if total == 0:
-        pairs.unpersist()
-        return None
-    h_ab = pairs.agg(_entropy(pairs, total)).collect()[0][0]
-    h_a = pairs.groupBy(a).agg(F.sum("n").alias("n")).agg(_entropy(pairs, total)).collect()[0][0]
-    h_b = pairs.groupBy(b).agg(F.sum("n").alias("n")).agg(_entropy(pairs, total)).collect()[0][0]
-    pairs.unpersist()
-    if h_a + h_b <= 0:
-        return None
-    return max(0.0, 2.0 * (h_a + h_b - h_ab) / (h_a + h_b))
-
-
-def table_preview(df: DataFrame, examples: int = 5) -> DataFrame:
-    """Row count, column types and a few non-null example values per column, in schema order."""
     spark = df.sparkSession
     rows = df.count()
+    texts = df.select(*[F.col(f"`{c}`").cast("string").alias(f"v{i}") for i, c in enumerate(df.columns)])
+    first = texts.take(20 * examples)
     out = []
-    for i, field in enumerate(df.schema.fields, start=1):
-        column = df.select(F.col(field.name).alias("value"))
-        values = [str(r["value"]) for r in column.where("value IS NOT NULL").take(examples)]
-        out.append((i, field.name, field.dataType.simpleString(), rows, ", ".join(values)))
+    for i, f in enumerate(df.schema.fields):
+        values = [r[i] for r in first if r[i] is not None][:examples]
+        if len(values) < examples and len(first) < rows:
+            values = [r[0] for r in texts.select(f"v{i}").where(F.col(f"v{i}").isNotNull()).take(examples)]
+        out.append((i + 1, f.name, f.dataType.simpleString(), rows, ", ".join(values)))
     return spark.createDataFrame(
         out, "position int, column_name string, data_type string, row_count bigint, examples string"
     )

@@ -50,20 +50,49 @@ def sales_by_region(sales: DataFrame, region: str = "region", amount: str = "sal
     )
 
 
-def sample_rows(df: DataFrame, n: int = 10, seed: int = 0) -> DataFrame:
+def _drawn(columns: Sequence[str], seed: int, i: Column) -> Column:
+    """The ``i``-th exponential draw of a row's content."""
+    bits = F.pmod(F.xxhash64(*columns, F.lit(int(seed)).cast("bigint"), i), F.lit(1 << 52)) + F.lit(0.5)
+    return -F.log(bits / F.lit(float(1 << 52)))
+
+
+def _possible_draws(df: DataFrame, n: int, seed: int, buckets: int) -> DataFrame:
+    """The rows of ``df`` that can be among the ``n`` drawn, all copies of a row together.
+
+    A row's smallest key is its first draw over its number of copies, which
+    can't exceed the row count of its hash bucket.  The ``n`` smallest first
+    draws of different buckets bound the last key that is drawn.  Only one
+    count and one draw per bucket are shuffled and broadcast.
+    """
+    marked = df.withColumn("_first", _drawn(df.columns, seed, F.lit(1))).withColumn(
+        "_bucket", F.pmod(F.xxhash64(*df.columns, F.lit("bucket")), F.lit(buckets))
+    )
+    counted = marked.groupBy("_bucket").agg(F.count("*").alias("rows"), F.min("_first").alias("first"))
+    gathered = counted.agg(
+        F.collect_list(F.struct("_bucket", "rows")).alias("all"), F.array_sort(F.collect_list("first")).alias("firsts")
+    )
+    last = F.get("firsts", F.lit(n - 1)) * (1 + 1e-9)
+    limits = gathered.select(F.explode("all").alias("b"), last.alias("last")).select(
+        "b._bucket", (F.col("last") * F.col("b.rows")).alias("_limit")
+    )
+    near = F.col("_limit").isNull() | (F.col("_first") <= F.col("_limit"))
+    return marked.join(F.broadcast(limits), "_bucket").where(near).select(*df.columns)
+
+
+def sample_rows(df: DataFrame, n: int = 10, seed: int = 0, buckets: int = 1 << 16) -> DataFrame:
     """Exactly ``min(n, rows)`` rows drawn uniformly, the same for the same seed and input.
 
     Every row has the same chance, copies of a row included.  Equal rows are
     counted, and the smallest of their random keys are made from the count:
     the gaps between sorted exponential draws are themselves exponential.  The
     keys hang on a row's content and ``seed``, never on partitioning or order.
+    Rows that can't be drawn are ruled out first, by counts per hash bucket.
     """
     cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count("*").alias("_copies"))
+    counted = _possible_draws(df, n, seed, buckets).groupBy(*cols).agg(F.count("*").alias("_copies"))
 
     def gap(i: Column) -> Column:
-        drawn = F.pmod(F.xxhash64(*cols, F.lit(int(seed)).cast("bigint"), i), F.lit(1 << 52)) + F.lit(0.5)
-        return -F.log(drawn / F.lit(float(1 << 52))) / (F.col("_copies") - i + 1)
+        return _drawn(cols, seed, i) / (F.col("_copies") - i + 1)
 
     gaps = F.transform(F.sequence(F.lit(1), F.least(F.col("_copies"), F.lit(n)).cast("int")), gap)
     drawn = counted.withColumn("_gaps", gaps).select(*cols, "_gaps", F.posexplode("_gaps").alias("_i", "_gap"))

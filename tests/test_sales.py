@@ -56,3 +56,14 @@ def test_copies_of_a_row_have_their_own_chance(spark):
     drawn = [sales.sample_rows(df, 1, seed=s).first()[0] for s in range(90)]
     assert 15 <= drawn.count("b") <= 45  # 30 are due
     assert sorted(r[0] for r in sales.sample_rows(df, 5).collect()) == ["a", "a", "b"]
+
+
+def test_ruling_rows_out_changes_no_sample(spark, sf001):
+    df = spark.read.parquet(os.path.join(sf001, "sales_log.parquet"))
+    heavy = df.unionByName(df.limit(3).crossJoin(spark.range(2000)).drop("id"))
+    for seed in range(3):
+        # With a single bucket nothing can be ruled out.
+        whole = sales.sample_rows(heavy, 10, seed, buckets=1).collect()
+        assert sales.sample_rows(heavy, 10, seed).collect() == whole
+    left = sales._possible_draws(df, 10, 1, 1 << 16).count()
+    assert 10 <= left < df.count() / 50
