@@ -32,7 +32,7 @@ _WORD_BITS = 30
 _MIX = 0x9E3779B97F4A7C15
 
 _BUCKETS = (
-    "bucket int, block long, sizes array<int>, pairs array<long>, counts array<int>, before array<long>, after array<long>,"
+    "bucket int, block long, places array<int>, sizes array<int>, pairs array<long>, counts array<int>, before array<long>, after array<long>,"
     " docs array<long>, words array<long>, local array<double>"
 )
 _PARTS = "block long, docs array<long>, words array<long>, places array<int>, scores array<double>"
@@ -190,6 +190,11 @@ def _deal(bucket: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
             yield b, order[x:y]
 
 
+def _owners(owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The documents that have rows, by their place in the block, with their numbers of rows."""
+    return np.unique(owner, return_counts=True)
+
+
 def _to_buckets(box: _Box, hot_table, buckets: int, rare_buckets: int):
     """Explode documents into pairs, score the hot ones at once and deal the others out by hash, a block at a time.
 
@@ -214,18 +219,17 @@ def _to_buckets(box: _Box, hot_table, buckets: int, rare_buckets: int):
                     held.append((np.full((~hot).sum(), i), pairs[~hot], counts[~hot]))
                     places, framed = np.flatnonzero(numbers < 0), np.concatenate([[0], numbers, [0]])
                     rare.append((np.full(len(places), i), numbers[places], framed[places], framed[places + 2]))
-                rows = [(-1 - block % buckets, block, [], [], [], [], [], docs, words, local)]
+                rows = [(-1 - block % buckets, block, [], [], [], [], [], [], docs, words, local)]
                 owner, pairs, counts = (np.concatenate(x) for x in zip(*held))
                 bucket = (pairs.astype(np.uint64) * np.uint64(_MIX) >> np.uint64(32)) % np.uint64(buckets)
                 for b, at in _deal(bucket, buckets):
-                    rows.append((b, block, np.bincount(owner[at], minlength=len(docs)), pairs[at], counts[at], [], [], [], [], []))
+                    rows.append((b, block, *_owners(owner[at]), pairs[at], counts[at], [], [], [], [], []))
                 owner, own, before, after = (np.concatenate(x) for x in zip(*rare))
                 for b, at in _deal(own % rare_buckets, rare_buckets):
-                    sizes = np.bincount(owner[at], minlength=len(docs))
-                    rows.append((buckets + b, block, sizes, own[at], [], before[at], after[at], [], [], []))
-                lists = (pa.int32(), pa.int64(), pa.int32(), *[pa.int64()] * 4, pa.float64())
+                    rows.append((buckets + b, block, *_owners(owner[at]), own[at], [], before[at], after[at], [], [], []))
+                lists = (pa.int32(), pa.int32(), pa.int64(), pa.int32(), *[pa.int64()] * 4, pa.float64())
                 types = [pa.int32(), pa.int64(), *map(pa.list_, lists)]
-                names = ["bucket", "block", "sizes", "pairs", "counts", "before", "after", "docs", "words", "local"]
+                names = ["bucket", "block", "places", "sizes", "pairs", "counts", "before", "after", "docs", "words", "local"]
                 yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*rows), types)], names)
                 block += 1
 
@@ -255,10 +259,8 @@ def _score_bucket(box: _Box, buckets: int):
                 scores = rare_log_scores(*(_flat(table, c) for c in ("pairs", "before", "after")), owner, box.value)
             sums = np.bincount(owner, scores, len(sizes))
             edges = np.cumsum([len(x) for x in table.column("sizes")])[:-1]
-            parts = [(np.flatnonzero(x).astype(np.int32), x[x != 0]) for x in np.split(sums, edges)]
-            none = pa.array([[]] * len(parts), pa.list_(pa.int64()))
-            places, values = (pa.array(list(x), pa.list_(t)) for x, t in zip(zip(*parts), (pa.int32(), pa.float64())))
-            columns = [blocks, none, none, places, values]
+            none = pa.array([[]] * len(blocks), pa.list_(pa.int64()))
+            columns = [blocks, none, none, table.column("places"), pa.array(np.split(sums, edges), pa.list_(pa.float64()))]
         return pa.table(columns, ["block", "docs", "words", "places", "scores"])
 
     return run

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -15,17 +17,30 @@ from leadlens.llm.components import connected_components
 from leadlens.llm.staging import read_table, staged
 
 MIN_COSINE = 0.95
-#: At a cosine of 0.95 two vectors share 12 signs with a chance of 0.28, so 20 tables miss one pair in 600.
-TABLES = 20
-PLANES = 12
+#: Vectors with signs at random that share a bucket of one table, on average; more vectors get more planes.
+BUCKET_VECTORS = 256
+LEAST_PLANES = 12
+#: Share of the pairs just at the least cosine that may meet in no table; it sets the number of tables.
+MISSED = 1 / 600
 #: Vectors of one bucket that are compared at once; larger buckets are cut into blocks, and every two blocks meet.
 BLOCK = 1024
 
 
+def planes_and_tables(rows: int, min_cosine: float) -> tuple[int, int]:
+    """Planes that keep buckets small at this number of rows, and the tables that then find nearly all pairs."""
+    planes = max(LEAST_PLANES, math.ceil(math.log2(max(rows, 1) / BUCKET_VECTORS)))
+    together = (1 - math.acos(min_cosine) / math.pi) ** planes
+    return planes, 1 if together == 1 else math.ceil(math.log(MISSED) / math.log1p(-together))
+
+
+@lru_cache(maxsize=4)
+def _normals(length: int, count: int) -> np.ndarray:
+    return np.random.default_rng(length).standard_normal((length, count))
+
+
 def _sign_keys(vectors: np.ndarray, tables: int, planes: int) -> np.ndarray:
     """A key per vector and table: the signs of its products with random hyperplanes."""
-    normals = np.random.default_rng(vectors.shape[1]).standard_normal((vectors.shape[1], tables * planes))
-    signs = (vectors @ normals > 0).reshape(len(vectors), tables, planes)
+    signs = (vectors @ _normals(vectors.shape[1], tables * planes) > 0).reshape(len(vectors), tables, planes)
     return signs @ (1 << np.arange(planes, dtype=np.int64))
 
 
@@ -112,7 +127,7 @@ def _links(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, min_cosine: float = MIN_COSINE, tables: int = TABLES, planes: int = PLANES, block: int = BLOCK
+    vectors: DataFrame, min_cosine: float = MIN_COSINE, tables: int | None = None, planes: int | None = None, block: int = BLOCK
 ) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding).
 
@@ -120,8 +135,12 @@ def near_duplicate_vectors(
     precision.  Null or zero vectors and those with null or non-finite parts
     link with nothing; vectors of different length never link.  Equal vectors
     are compared once and counted as often as they occur.  A pair counts in the
-    first table where it shares a bucket, so no pairs are written.
+    first table where it shares a bucket, so no pairs are written.  Planes and
+    tables follow the number of rows unless given.
     """
+    if planes is None or tables is None:
+        fitting = planes_and_tables(vectors.count(), min_cosine)
+        planes, tables = planes or fitting[0], tables or fitting[1]
     ids = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     rows = staged(ids.mapInArrow(_prepare(tables, planes), "vec_id long, code binary, unit array<double>, keys array<long>"), "vectors")
     distinct = staged(

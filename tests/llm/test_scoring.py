@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from leadlens.llm import scoring
@@ -46,3 +47,15 @@ def test_rare_words_keep_their_own_counts(spark, odd_docs, sf0001, monkeypatch,
 def test_rows_without_id_and_empty_tables(odd_docs, no_docs):
     assert scoring.score_documents(odd_docs).count() == odd_docs.count()
     assert scoring.score_documents(no_docs).count() == 0
+
+
+def test_rows_do_not_grow_with_the_number_of_buckets(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(scoring, "HOT_SHARE", 1.1)
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
+    vocab = scoring.vocabulary(docs)
+    box = scoring._Box(spark.sparkContext.broadcast(vocab), vocab.key)
+    no_hot_pairs = spark.sparkContext.broadcast((np.empty(0, np.int64), np.empty(0)))
+    for buckets in (3, 5000):
+        dealt = docs.mapInArrow(scoring._to_buckets(box, no_hot_pairs, buckets, 1), scoring._BUCKETS)
+        sizes = dealt.selectExpr("sum(size(places)) AS places", "sum(size(pairs)) AS pairs", "min(array_min(sizes)) AS least").first()
+        assert sizes["places"] <= sizes["pairs"] and sizes["least"] == 1

@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from leadlens.llm.vectors import near_duplicate_vectors
+from leadlens.llm.vectors import _sign_keys, near_duplicate_vectors, planes_and_tables
 
 
 def plain(rows) -> dict:
@@ -44,3 +44,17 @@ def test_default_tables_find_nearly_all_links(spark, sf0001):
     assert sum(r[0] for r in got.values()) >= 0.98 * sum(r[0] for r in expected.values())
     assert all(got[i][0] <= expected[i][0] for i in got)
     assert near_duplicate_vectors(table.where("false")).count() == 0
+
+
+def test_more_rows_get_more_planes_at_the_same_recall():
+    assert planes_and_tables(0, 0.95) == planes_and_tables(1 << 20, 0.95) == (12, 20)
+    planes, tables = planes_and_tables(1 << 25, 0.95)
+    assert planes == 17
+    rng = np.random.default_rng(3)
+    a = rng.standard_normal((4000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b = rng.standard_normal((4000, 64))
+    b -= (a * b).sum(1, keepdims=True) * a
+    b = 0.95 * a + np.sqrt(1 - 0.95**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    met = (_sign_keys(a, tables, planes) == _sign_keys(b, tables, planes)).any(1)
+    assert met.mean() >= 0.99
