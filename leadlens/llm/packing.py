@@ -6,9 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from leadlens.llm.staging import read_table, staged
 from leadlens.llm.tokens import encoder, tokenizer_path
@@ -16,8 +16,10 @@ from leadlens.llm.tokens import encoder, tokenizer_path
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Pieces that one task sweeps, which bounds its memory.
-SHARD_PIECES = 60_000
+#: Pieces and gaps that one task sweeps, which bounds its memory.
+SHARD_ROWS = 60_000
+#: Pieces of up to half a sequence are placed in classes; each begins above this share of a sequence.
+CLASSES = (1 / 8, 0)
 #: Texts encoded at once.
 _TEXTS_AT_ONCE = 200
 
@@ -60,16 +62,20 @@ def tokenized_pieces(
     return ids.mapInArrow(_encode_pieces(path, capacity, separator), _PIECES)
 
 
-def sweep(lengths: list[int], capacity: int) -> tuple[list[int], list[int], list[int]]:
-    """Best fit for one shard: sequence number and offset per piece, and the gap left in each sequence.
+def sweep(lengths: list[int], capacity: int, gaps: list[int] = ()) -> tuple[list[int], list[int], list[int]]:
+    """Match one shard's pieces with its gaps: sequence number and offset per piece, and what is left of each gap.
 
     ``lengths`` come longest first.  Each piece goes to its successor among
     the gaps, the smallest one that holds it.  Pieces after the same gap get it
-    in the order of their rank, and what is left of it is a new gap.
+    in the order of their rank, and what is left of it is a new gap.  A piece
+    that no gap holds opens a sequence, numbered after those of ``gaps``.
     """
     by_gap: list[list[int]] = [[] for _ in range(capacity + 1)]
     sizes = 0  # bit g is set while there is a gap of g tokens
-    left: list[int] = []
+    left = list(gaps)
+    for target, gap in enumerate(left):
+        by_gap[gap].append(target)
+        sizes |= 1 << gap
     sequence, offset = [], []
     for length in lengths:
         reach = sizes >> length
@@ -90,59 +96,62 @@ def sweep(lengths: list[int], capacity: int) -> tuple[list[int], list[int], list
     return sequence, offset, left
 
 
-def _superstep(pieces: DataFrame, capacity: int, shards: int, step: int) -> DataFrame:
-    """Sort pieces by length over the cluster, deal them out by rank and sweep every shard."""
-    order = [F.col("length").desc(), *(F.col(c) for c in pieces.columns if c != "length")]
+def _superstep(pieces: DataFrame, gaps: DataFrame, capacity: int, shard_rows: int, step: int) -> DataFrame:
+    """Place ``pieces`` in ``gaps`` (sequence_id, gap) or new sequences; returns them and, without a length, the gaps left.
+
+    Both tables are sorted by size over the cluster and dealt out by rank, so
+    every shard gets the same mix of lengths and gaps, whatever shard left them.
+    """
+    rows = pieces.unionByName(gaps, allowMissingColumns=True)
+    shards = max(1, -(-rows.count() // shard_rows))
+    is_gap, size = F.col("length").isNull(), F.coalesce("length", "gap")
+    order = [is_gap, size.desc(), *(F.col(c) for c in rows.columns if c not in ("length", "gap"))]
     rank = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + F.spark_partition_id()
-    dealt = pieces.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_shard", rank % shards)
-    added = [("sequence_id", T.LongType()), ("offset", T.LongType()), ("gap", T.LongType())]
-    schema = T.StructType([*pieces.schema.fields, *(T.StructField(n, t) for n, t in added)])
+    dealt = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_shard", rank % shards)
 
     def run(shard: pa.Table) -> pa.Table:
-        number = shard.column("_shard")[0].as_py()
-        shard = shard.drop_columns("_shard").sort_by([("length", "descending")])
-        sequence, offset, left = sweep(shard.column("length").to_pylist(), capacity)
-        own, columns = np.array(sequence), shard.columns
-        ids = own + ((step << 56) + (number << 24))
-        return pa.Table.from_arrays(
-            [*columns, pa.array(ids), pa.array(offset, pa.int64()), pa.array(np.array(left, np.int64)[own])],
-            [*shard.column_names, "sequence_id", "offset", "gap"],
-        )
-
-    return staged(dealt.groupBy("_shard").applyInArrow(run, schema), "packed")
-
-
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = SHARD_PIECES) -> DataFrame:
+        first_new = (step << 56) + (shard.column("_shard")[0].as_py() << 24)
+        shard = shard.drop_columns("_shard")
+        gap_rows = pc.is_null(shard.column("length"))
+        own, found = shard.filter(pc.invert(gap_rows)).sort_by([("length", "descending")]), shard.filter(gap_rows)
+        sequence, offset, left = sweep(own.column("length").to_pylist(), capacity, found.column("gap").to_pylist())
+        new = first_new + np.arange(len(left) - len(found))
+        ids, left = np.concatenate([found.column("sequence_id").to_numpy(), new]).astype(np.int64), np.array(left, np.int64)
+        placed = {"sequence_id": ids[np.array(sequence, np.int64)], "offset": np.array(offset, np.int64)}
+        remaining = {"sequence_id": ids[left > 0], "gap": left[left > 0]}
+        parts = []
+        for known, n, table in ((placed, len(own), own), (remaining, int((left > 0).sum()), None)):
+            columns = [
+                pa.array(known[f.name]) if f.name in known else table.column(f.name) if table and f.name != "gap" else pa.nulls(n, f.type)
+                for f in shard.schema
+            ]
+            parts.append(pa.table(columns, shard.schema.names))
+        return pa.concat_tables(parts)
+
+    return staged(dealt.groupBy("_shard").applyInArrow(run, rows.schema), "packed")
+
+
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Place ``pieces`` (each with a ``length`` from 1 to ``capacity``) in as few sequences as best fit can.
 
     Adds ``sequence_id`` and ``offset``; every sequence is filled gapless from
-    0.  One superstep packs all shards side by side.  Sequences that keep a
-    gap are then taken apart, and their pieces are dealt out to fewer shards,
-    for as long as this saves sequences.
+    0.  Pieces of more than half a sequence never share one, so each opens its
+    own.  The shorter ones follow class by class, longest first: every
+    superstep matches a class with the gaps that all shards have left so far,
+    and leaves at most one barely filled sequence per shard.
     """
-    pieces = staged(pieces, "pieces")
-    n, done, step, before = pieces.count(), [], 0, None
-    open_pieces = pieces
-    while n:
-        shards = -(-n // shard_pieces)
-        placed = _superstep(open_pieces, capacity, shards, step)
-        sequences = placed.where("offset = 0").count()
-        if before is not None and sequences >= before[0]:
-            done.append(before[1])
-            break
-        if shards == 1:
-            done.append(placed)
-            break
-        loose = placed.where("gap > 0")
-        done.append(placed.where("gap = 0"))
-        open_pieces, n, step = loose.select(*pieces.columns), loose.count(), step + 1
-        before = (loose.where("offset = 0").count(), loose)
-    if not done:
-        return pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
-    whole = done[0]
-    for part in done[1:]:
-        whole = whole.union(part)
-    return whole.drop("gap")
+    alone = F.col("length") * 2 > capacity
+    places = {"sequence_id": F.when(alone, F.monotonically_increasing_id()), "offset": F.when(alone, F.lit(0).cast("long"))}
+    pieces = staged(pieces.withColumn("length", F.col("length").cast("long")).withColumns(places), "pieces")
+    packed = pieces.where(alone)
+    gaps = packed.where(F.col("length") < capacity).select("sequence_id", (capacity - F.col("length")).alias("gap"))
+    longest = capacity // 2
+    for step, share in enumerate(CLASSES, 1):
+        shorter = int(capacity * share)
+        placed = _superstep(pieces.where(F.col("length").between(shorter + 1, longest)), gaps, capacity, shard_rows, step)
+        packed = packed.union(placed.where("length IS NOT NULL").select(*pieces.columns))
+        gaps, longest = placed.where("length IS NULL").select("sequence_id", "gap"), shorter
+    return packed
 
 
 def _tokens_and_places(docs: DataFrame, tokenizer_file: str | None, capacity: int) -> tuple[DataFrame, DataFrame]:

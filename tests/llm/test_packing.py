@@ -59,13 +59,28 @@ def test_supersteps_come_close_to_the_fewest_sequences(spark):
     rows = [(i, min(100, 1 + int(rng.expovariate(1 / 30)))) for i in range(5000)]
     rows += [(i, 60) for i in range(5000, 7500)]  # a third of all rows has one length
     pieces = spark.createDataFrame(rows, "doc_id long, length long")
-    packed = packing.pack(pieces, 100, shard_pieces=900).collect()
+    packed = packing.pack(pieces, 100, shard_rows=900).collect()
     assert sorted((r["doc_id"], r["length"]) for r in packed) == sorted(rows)
     held = check_layout(packed, 100)
     alone = packing.sweep(sorted((n for _, n in rows), reverse=True), 100)[2]
     assert len(held) <= len(alone) * 1.01 + 1
 
 
+def test_gaps_of_one_shard_are_filled_by_another(spark):
+    """Long pieces leave gaps of 40; pieces of 20 and then of 5 fill them to the last token, however they are dealt."""
+    lengths = [60] * 500 + [20] * 750 + [5] * 1000
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long")
+    packed = packing.pack(pieces, 100, shard_rows=200).collect()
+    assert sorted((r["doc_id"], r["length"]) for r in packed) == list(enumerate(lengths))
+    shards = 8  # the last superstep has 1000 pieces and at most 500 gaps; each shard may open one sequence too many
+    assert len(check_layout(packed, 100)) <= 500 + shards
+
+
+def test_a_sweep_takes_the_smallest_gap_that_holds_a_piece():
+    assert packing.sweep([30, 30, 10, 5], 100, [35, 12, 30]) == ([2, 0, 1, 0], [70, 65, 88, 95], [0, 2, 0])
+    assert packing.sweep([50, 50], 100, [49]) == ([1, 1], [0, 50], [49, 0])
+
+
 def test_pieces_that_never_fit_together(spark):
     packed = packing.pack(spark.createDataFrame([(i, 60) for i in range(50)], "doc_id long, length long"), 100, 10)
     assert len(check_layout(packed.collect(), 100)) == 50
