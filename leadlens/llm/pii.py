@@ -33,7 +33,9 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 #: High-recall candidates for secrets: long unbroken runs.
 _RUN = re.compile(r"(?<![A-Za-z0-9_/+=-])[A-Za-z0-9_/+=-]{12,}")
-_ASSIGNED = re.compile(r"(?:pass(?:word|wd|phrase)|pwd|token|secret|api[_-]?key|key|auth)\w*[\x20\"']*[:=]+[\x20\"']*$", re.I)
+_ASSIGNED = re.compile(
+    r"(?:pass(?:word|wd|phrase|port)|pwd|token|secret|api[_-]?key|key|auth|ssn|iban|dob|birth|tax[\x20_-]?id)\w*[\x20\"']*[:=]+[\x20\"']*$", re.I
+)
 #: Names whose value is a secret even if it is a plain word.
 _SURELY_ASSIGNED = re.compile(r"(?:pass(?:word|wd|phrase)|pwd|api[_-]?key)\w*[\x20\"']*[:=]+[\x20\"']*$", re.I)
 _ASSIGNMENT = re.compile(r"[:=]++[\x20\"']*+")
@@ -44,13 +46,16 @@ _LONGEST_LABELLED = 300
 _LONGEST_QUOTED = 200
 _KNOWN_SHAPE = re.compile(r"AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}")
 _KNOWN_KEY = re.compile(rf"(?<![A-Za-z0-9])(?:{_KNOWN_SHAPE.pattern})(?![A-Za-z0-9])")
+#: US social security numbers, and account numbers with their country, check digits and groups of four.
+_NATIONAL_ID = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 _RUN_PART = re.compile(r"[A-Za-z0-9_+-]{12,}")
 _CONTEXT_CHARS = 24
 
-#: Candidates that the trees are fitted on, and the share held back to set the threshold.
+#: Candidates that the trees are fitted on; the threshold is set on those of all documents.
 FIT_CANDIDATES = 4_000
-HELD_BACK = 0.25
 PRECISION = 0.98
+_MARGIN_STEPS = 1000
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -95,9 +100,10 @@ def candidates(text: str) -> list[tuple[int, int]]:
     """Spans that may be secrets, in text order; they may overlap each other and the format spans.
 
     These are long unbroken runs that hold a digit, their parts between / and =,
-    keys of known shape inside them, and whatever is assigned to a secret's name.
+    keys of known shape inside them, numbers of persons and bank accounts, and
+    whatever is assigned to a secret's name.
     """
-    found = set(_assigned_values(text))
+    found = {*_assigned_values(text), *_ibans(text), *(m.span() for m in _NATIONAL_ID.finditer(text))}
     for a, b in _runs(text):
         if re.search("[0-9]", text[a:b]):
             found.add((a, b))
@@ -106,6 +112,26 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def _is_iban(number: str) -> bool:
+    """Whether the check digits are right, with letters as 10 to 35."""
+    joined = number.replace(" ", "")
+    return len(joined) >= 15 and int("".join(str(int(c, 36)) for c in joined[4:] + joined[:4])) % 97 == 1
+
+
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers; capitals after one may look like its last groups, so these are left off until the check digits fit."""
+    for m in _IBAN.finditer(text):
+        start, end = m.span()
+        while end > start and not _is_iban(text[start:end]):
+            end = text.rfind(" ", start, end)
+        if end > start:
+            yield start, end
+
+
+def _has_known_shape(value: str) -> bool:
+    return bool(_KNOWN_SHAPE.fullmatch(value) or _NATIONAL_ID.fullmatch(value) or (_IBAN.fullmatch(value) and _is_iban(value)))
+
+
 def _assigned_values(text: str) -> Iterator[tuple[int, int]]:
     """What is assigned to a secret's name: up to the closing quote, or to the next name, quote or white space."""
     values, last, end, cuts = _VALUE.finditer(text), 0, 0, []
@@ -161,7 +187,7 @@ class Measured:
             float(bool(_ASSIGNED.search(before))),
             float(bool(_SURELY_ASSIGNED.search(before))),
             float(upper + lower + other == n),
-            float(n <= 64 and bool(_KNOWN_SHAPE.fullmatch(run))),
+            float(n <= 64 and _has_known_shape(run)),
         ]
 
 
@@ -183,7 +209,7 @@ def _weak_label(text: str, start: int, end: int) -> float:
     value = run.rpartition("=")[2] if "=" in run.rstrip("=") else run
     names = _SURELY_ASSIGNED if value.isalpha() else _ASSIGNED
     named = names.search((before + run[: len(run) - len(value)])[-2 * _CONTEXT_CHARS :])
-    return float(bool(named or _KNOWN_SHAPE.fullmatch(value)))
+    return float(bool(named or _has_known_shape(value)))
 
 
 @dataclass(frozen=True)
@@ -221,9 +247,15 @@ def _examples(text: str | None) -> Iterator[tuple[list[float], float]]:
         yield measured.features(a, b), _weak_label(text, a, b)
 
 
-def _made_up_texts(each: int = 60) -> list[str]:
+def _made_up_iban(rng: random.Random) -> str:
+    account = f"{rng.randrange(10**18):018}"
+    number = f"DE{98 - int(account + '131400') % 97:02}{account}"
+    return " ".join(number[i : i + 4] for i in range(0, 22, 4)) if rng.random() < 0.5 else number
+
+
+def _made_up_texts(seed: int, each: int = 60) -> list[str]:
     """Texts with random secrets and with harmless runs, so that rare kinds are known even where a corpus has few."""
-    rng = random.Random(11)
+    rng = random.Random(seed)
     letters, capitals = string.ascii_letters + string.digits, string.ascii_uppercase + string.digits
 
     def word(n: int) -> str:
@@ -240,6 +272,9 @@ def _made_up_texts(each: int = 60) -> list[str]:
             f"password: {word(rng.randint(4, 9))}{rng.randrange(100)}",
             f"password = {word(3).title()}{rng.randrange(10)}{word(4)}&{rng.randrange(10)} {word(5)}",
             f"api_key: {word(rng.randint(6, 20))}",
+            f"{word(4)} {rng.randint(100, 665)}-{rng.randint(10, 99)}-{rng.randint(1000, 9999)} {word(6)}",
+            f"{word(7)} {_made_up_iban(rng)} {word(3)}",
+            f"date of birth: {rng.randint(1930, 2010)}-{rng.randint(1, 12):02}-{rng.randint(1, 28):02}, {word(5)}",
             f"{word(3)} key: {word(rng.randint(2, 12))} {word(4)}, {word(5)} secret: {word(rng.randint(2, 12))}",
             f"{word(6)} {word(12)}{rng.randrange(100)} {word(5)}-{rng.randrange(1990, 2030)}-{word(6)} {word(14)}",
             f"{rng.randrange(10**13, 10**17)} 20{rng.randrange(30):02}-{rng.randrange(12):02}-{rng.randrange(28):02}-{word(3)}",
@@ -255,23 +290,52 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), pa.array(y, pa.float64())], ["x", "label"])
 
 
-def fit_trees(docs: DataFrame, most: int = FIT_CANDIDATES, precision: float = PRECISION) -> Trees | None:
-    """Fit boosted trees on the first ``most`` candidates of ``docs`` and set their threshold on held-back ones.
+def _margin_counts(trees: Trees):
+    """Number of candidates per step of margin and label."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [row for text in batch.column(0).to_pylist() for row in _examples(text)]
+            if rows:
+                x, labels = zip(*rows)
+                steps = np.floor(trees.margins(x) * _MARGIN_STEPS).astype(np.int64)
+                found, n = np.unique(2 * steps + np.array(labels, np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found >> 1), pa.array(found & 1), pa.array(n)], ["step", "label", "n"])
+
+    return run
+
+
+def calibrated(trees: Trees, docs: DataFrame, precision: float = PRECISION) -> Trees:
+    """``trees`` with the threshold set on the candidates of all ``docs`` and on made-up ones that the trees haven't seen.
+
+    From the lowest margin on that it selects, candidates reach ``precision``, or
+    come as close to it as they can.  It lies midway to the next margin that
+    occurs, and at 0 if there is none above 0.
+    """
+    made_up = docs.sparkSession.createDataFrame([(t,) for t in _made_up_texts(12)], "text string")
+    texts = docs.select(F.col("text").cast("string").alias("text")).union(made_up)
+    steps = texts.mapInArrow(_margin_counts(trees), "step long, label long, n long").where("step >= 0").groupBy("step")
+    counts = steps.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("right")).orderBy(F.desc("step")).toPandas()
+    right = (counts["right"].cumsum() / counts["n"].cumsum()).to_numpy()
+    lowest = np.flatnonzero(right >= min(precision, right.max()))[-1]
+    reached = counts["step"].to_list()
+    between = (reached[lowest] + reached[lowest + 1]) / 2 if lowest + 1 < len(reached) else 0.0
+    return replace(trees, threshold=between / _MARGIN_STEPS)
+
+
+def fit_trees(docs: DataFrame, most: int = FIT_CANDIDATES) -> Trees | None:
+    """Fit boosted trees on the first ``most`` candidates of ``docs`` and set their threshold on those of all documents.
 
     Labels are weak: assignments to a secret's name and shapes of known keys
-    count as secrets, other candidates don't.  The threshold is the lowest
-    margin at which the held-back candidates reach ``precision``, or the one where
-    they come closest to it.  Without any candidate in ``docs`` no trees are needed, and None is returned.
+    and numbers count as secrets, other candidates don't.  Without any
+    candidate in ``docs`` no trees are needed, and None is returned.
     """
     spark = docs.sparkSession
     sample = docs.select(F.col("text").cast("string")).mapInArrow(_sampled, "x array<double>, label double").take(most)
     if not sample:
         return None
-    sample += [Row(x=x, label=y) for text in _made_up_texts() for x, y in _examples(text)]
-    held_back = {i for i in range(len(sample)) if i % round(1 / HELD_BACK) == 0}
-    fitted_on = [r for i, r in enumerate(sample) if i not in held_back]
-    held = [sample[i] for i in sorted(held_back)]
-    table = spark.createDataFrame(fitted_on, "x array<double>, label double").coalesce(1)
+    sample += [Row(x=x, label=y) for text in _made_up_texts(11) for x, y in _examples(text)]
+    table = spark.createDataFrame(sample, "x array<double>, label double").coalesce(1)
     table = table.select("label", array_to_vector("x").alias("features"))
     model = GBTClassifier(maxDepth=3, maxIter=10, stepSize=0.3, seed=7).fit(table)
     path = fresh_dir(spark, "trees")
@@ -288,12 +352,7 @@ def fit_trees(docs: DataFrame, most: int = FIT_CANDIDATES, precision: float = PR
         [[n["prediction"] for n in t] for t in trees],
         list(model.treeWeights),
     )
-    margins, labels = fitted.margins([r["x"] for r in held]), np.array([r["label"] for r in held])
-    order = np.argsort(-margins, kind="stable")
-    right = np.cumsum(labels[order]) / np.arange(1, len(order) + 1)
-    cuts = np.flatnonzero(np.append(np.diff(margins[order]) < 0, True))
-    good = cuts[right[cuts] >= min(precision, right[cuts].max())]
-    return replace(fitted, threshold=float(margins[order][good[-1]]))
+    return calibrated(fitted, docs)
 
 
 def all_spans(text: str, base: list[Span], trees: Trees | None) -> list[Span]:
