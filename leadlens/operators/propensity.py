@@ -55,17 +55,24 @@ _FITS_AT_ONCE = 8
 
 
 def feature_cells(
-    leads: DataFrame, label: str = LABEL, extra_keys: Sequence[str] = (), numbers: Mapping[str, str] = PROFILE_NUMBERS
+    leads: DataFrame,
+    label: str = LABEL,
+    extra_keys: Sequence[str] = (),
+    numbers: Mapping[str, str] = PROFILE_NUMBERS,
+    weight: str | None = None,
 ) -> DataFrame:
     """Leads collapsed to one weighted row per (extra keys, numeric features, country, label).
 
+    A row of ``leads`` counts as one lead, or as many as its ``weight`` says.
+
     Countries below ``COUNTRY_LEADS`` or ``COUNTRY_SHARE`` become null, as the
     model treats them, so at most 1 / ``COUNTRY_SHARE`` remain.
     """
     keys = [*extra_keys, *numbers, LABEL]
     features = [F.expr(sql).alias(name) for name, sql in numbers.items()]
-    columns = [*extra_keys, *features, "country_code", F.col(label).alias(LABEL)]
-    raw = leads.select(*columns).groupBy(*keys, "country_code").agg(F.count(F.lit(1)).cast("double").alias(WEIGHT)).persist()
+    size = F.col(weight) if weight else F.lit(1)
+    columns = [*extra_keys, *features, "country_code", F.col(label).alias(LABEL), size.alias(WEIGHT)]
+    raw = leads.select(*columns).groupBy(*keys, "country_code").agg(F.sum(WEIGHT).cast("double").alias(WEIGHT)).persist()
     total = raw.agg(F.sum(WEIGHT)).first()[0] or 0.0
     sizes = raw.where("country_code IS NOT NULL").groupBy("country_code").agg(F.sum(WEIGHT).alias("leads"))
     common = sizes.where(F.col("leads") >= max(COUNTRY_LEADS, COUNTRY_SHARE * total)).select("country_code", F.col("country_code").alias("common"))
@@ -178,13 +185,13 @@ def score(model: Transformer, df: DataFrame, keep: Sequence[str] | None = None)
     )
 
 
-def fold_cells(folded_leads: DataFrame) -> DataFrame:
+def fold_cells(folded_leads: DataFrame, weight: str | None = None) -> DataFrame:
     """Cells per fold, cached: the only table that cross-validation and tuning read.
 
     The finished groups, at most one per rating, country, label and fold, are
     brought together so that each of the many fits on them runs as one task.
     """
-    return feature_cells(folded_leads, extra_keys=["fold"]).repartition(1).cache()
+    return feature_cells(folded_leads, extra_keys=["fold"], weight=weight).repartition(1).cache()
 
 
 def _each_fold(work: Callable[[int], object], folds: int) -> Iterable:

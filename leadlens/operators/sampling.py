@@ -76,14 +76,19 @@ def stratified_split(
 
 
 def stratified_folds(
-    df: DataFrame, label: str, key: str, folds: int = 10, seed: int = 7, bits: int = BUCKET_BITS
+    df: DataFrame, label: str, key: str, folds: int = 10, seed: int = 7, bits: int = BUCKET_BITS, fraction: float = 1.0
 ) -> DataFrame:
     """Add ``fold`` 1..folds so that each class's fold sizes differ by at most one.
 
-    A row's fold is its hash rank within its class, modulo ``folds``.
+    A row's fold is its hash rank within its class, modulo ``folds``.  With a
+    ``fraction``, only the rows that ``stratified_split`` puts first for the
+    same seed have a fold; the others' is null.
     """
     ordered = _ordered(df, key, seed, bits)
-    offsets = _bucket_offsets(ordered, label).select(label, "_bucket", "_before")
+    quota = class_quota(F.col("_class_rows"), fraction).alias("_quota")
+    offsets = _bucket_offsets(ordered, label).select(label, "_bucket", "_before", quota)
     marked = ordered.join(F.broadcast(offsets), [label, "_bucket"], "inner")
     rank = F.col("_before") + F.row_number().over(Window.partitionBy(label, "_bucket").orderBy("_order", key)) - 1
-    return marked.withColumn("fold", (F.pmod(rank, F.lit(folds)) + 1).cast("int")).drop("_order", "_bucket", "_before")
+    ranked = marked.withColumn("_rank", rank)
+    fold = F.when(F.col("_rank") < F.col("_quota"), (F.pmod("_rank", F.lit(folds)) + 1).cast("int"))
+    return ranked.withColumn("fold", fold).drop("_order", "_bucket", "_before", "_quota", "_rank")

@@ -20,8 +20,8 @@ from leadlens.sources.tables import read_raw
 #: Days of the snapshots that the model of future purchases is trained and tested on.
 SNAPSHOT_DAYS = {"train": date(2022, 7, 1), "test": date(2023, 7, 1)}
 
+#: Also orders the folds of the training leads, so that one ranking gives both.
 SPLIT_SEED = 123
-FOLD_SEED = 123
 TUNING_SEED = 123
 TRAIN_FRACTION = 0.8
 FOLDS = 10
@@ -67,7 +67,11 @@ def train_and_save(spark: SparkSession, leads: DataFrame, model_root: str, param
     path.  The saved model is reloaded and must score the training cells
     exactly as the fitted one does.
     """
-    cells = propensity.feature_cells(split_leads(leads), extra_keys=["split"]).repartition(1).cache()
+    return _train_on_cells(spark, propensity.feature_cells(split_leads(leads), extra_keys=["split"]), model_root, params)
+
+
+def _train_on_cells(spark: SparkSession, split_cells: DataFrame, model_root: str, params: dict | None) -> tuple[DataFrame, str]:
+    cells = split_cells.repartition(1).cache()
     train_cells = cells.where(F.col("split") == "train").drop("split")
     test_cells = cells.where(F.col("split") == "test").drop("split")
     every_cell = cells.groupBy("member_rating", "country_code", propensity.LABEL).agg(
@@ -116,10 +120,14 @@ def saved_model(spark: SparkSession, source_dir: str) -> PipelineModel:
     return PipelineModel.load(saved_model_path(spark, source_dir))
 
 
-def _training_folds(spark: SparkSession, source_dir: str) -> DataFrame:
+def _folded_leads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Leads with the ``fold`` of those in the 'train' split; that of 'test' leads is null."""
     leads = leads_of(spark, source_dir)
-    train = split_leads(leads).where(F.col("split") == "train").drop("split")
-    return propensity.fold_cells(stratified_folds(train, "made_purchase", "mailchimp_id", folds=FOLDS, seed=FOLD_SEED))
+    return stratified_folds(leads, "made_purchase", "mailchimp_id", folds=FOLDS, seed=SPLIT_SEED, fraction=TRAIN_FRACTION)
+
+
+def _training_folds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return propensity.fold_cells(_folded_leads(spark, source_dir).where("fold IS NOT NULL"))
 
 
 def propensity_cross_validation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -142,9 +150,8 @@ def propensity_cross_validation(spark: SparkSession, source_dir: str) -> DataFra
     )
 
 
-def _search(spark: SparkSession, source_dir: str, settings: int) -> tuple[list[dict], dict[int, float | None], int]:
-    """The drawn settings, their mean AUCs by number from 1, and the best one's number."""
-    cells = _training_folds(spark, source_dir)
+def _search(cells: DataFrame, settings: int) -> tuple[list[dict], dict[int, float | None], int]:
+    """The drawn settings, their mean AUCs by number from 1, and the best one's number; frees the folds' ``cells``."""
     drawn = propensity.draw_settings(settings, TUNING_SEED)
     aucs = propensity.random_search(cells, FOLDS, drawn)
     cells.unpersist()
@@ -153,7 +160,7 @@ def _search(spark: SparkSession, source_dir: str, settings: int) -> tuple[list[d
 
 def propensity_tune(spark: SparkSession, source_dir: str, settings: int = SETTINGS) -> DataFrame:
     """Random search over the declared space; training cells are cached and shared by all settings."""
-    drawn, aucs, best = _search(spark, source_dir, settings)
+    drawn, aucs, best = _search(_training_folds(spark, source_dir), settings)
     return spark.createDataFrame(
         [(i, propensity.describe(p), aucs[i], i == best) for i, p in enumerate(drawn, 1)],
         "setting_id int, params string, mean_auc double, best boolean",
@@ -165,9 +172,15 @@ def propensity_tuned_final(spark: SparkSession, source_dir: str, settings: int =
 
     The model is saved beside the untuned one; ``propensity.score`` takes either.
     """
-    drawn, aucs, best = _search(spark, source_dir, settings)
+    # The search and the final model need only the number of leads per fold and features.
+    alike = ["fold", "member_rating", "country_code", "made_purchase"]
+    counts = _folded_leads(spark, source_dir).groupBy(*alike).agg(F.count(F.lit(1)).alias("leads")).persist()
+    drawn, aucs, best = _search(propensity.fold_cells(counts.where("fold IS NOT NULL"), weight="leads"), settings)
+    split = counts.withColumn("split", F.when(F.col("fold").isNull(), "test").otherwise("train"))
+    cells = propensity.feature_cells(split, extra_keys=["split"], weight="leads")
     root = storage.work_dir(spark, source_dir, "models", "propensity_tuned")
-    summary, _ = train_and_save(spark, leads_of(spark, source_dir), root, drawn[best - 1])
+    summary, _ = _train_on_cells(spark, cells, root, drawn[best - 1])
+    counts.unpersist()
     return summary.select(
         F.lit(best).cast("int").alias("setting_id"),
         F.lit(propensity.describe(drawn[best - 1])).alias("params"),

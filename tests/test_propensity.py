@@ -141,6 +141,35 @@ def test_winning_settings_reach_the_saved_model(spark, sf0001):
     assert propensity.describe(fitted) == row.params
 
 
+def test_folds_of_a_fraction_are_those_of_its_split(spark, sf001):
+    leads = leads_of(spark, sf001).select("mailchimp_id", "made_purchase")
+    train = stratified_split(leads, "made_purchase", "mailchimp_id", seed=3).where("split = 'train'").drop("split")
+    alone = {r.mailchimp_id: r.fold for r in stratified_folds(train, "made_purchase", "mailchimp_id", seed=3).collect()}
+    both = stratified_folds(leads, "made_purchase", "mailchimp_id", seed=3, fraction=0.8).collect()
+    assert len(both) == leads.count()
+    assert {r.mailchimp_id: r.fold for r in both if r.fold is not None} == alone
+
+
+def test_tuned_training_reads_the_leads_twice(spark, sf0001, monkeypatch):
+    built = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            built.add(batch.num_rows)
+            yield batch
+
+    def counted_leads(*source):
+        leads = leads_of(*source)
+        return leads.mapInArrow(counted, leads.schema)
+
+    monkeypatch.setattr(P, "leads_of", counted_leads)
+    row = P.propensity_tuned_final(spark, sf0001, settings=2).first()
+    leads = leads_of(spark, sf0001).count()
+    assert row["n_train"] + row["n_test"] == leads
+    # Once to count them per class, once to rank them.
+    assert built.value <= 2 * leads
+
+
 def test_shared_fits_score_like_single_ones(spark, sf0001):
     cells = P._training_folds(spark, sf0001)
     settings = [{"trees": t, "depth": 2, "step": 0.3} for t in (3, 9)]
