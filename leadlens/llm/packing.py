@@ -21,7 +21,7 @@ SHARD_ROWS = 60_000
 #: Pieces of up to half a sequence are placed in classes; each begins above this share of a sequence.
 CLASSES = (1 / 8, 0)
 #: Texts encoded at once.
-_TEXTS_AT_ONCE = 200
+_TEXTS_AT_ONCE = 1000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 

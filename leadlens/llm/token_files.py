@@ -16,7 +16,7 @@ from leadlens.llm.tokens import encoder, tokenizer_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
-_TEXTS_AT_ONCE = 200
+_TEXTS_AT_ONCE = 1000
 _COLUMNS = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 
 #: Ids are dictionary-encoded per row group and delta-encoded where a dictionary grows too large; small pages with an

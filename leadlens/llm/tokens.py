@@ -7,6 +7,8 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Parts that end where a token always ends, so texts are encoded in such parts and frequent ones only once: words before
 #: plain punctuation or white space, the punctuation after them, and anything else up to the next space.  (U+0130 turns
@@ -17,7 +19,7 @@ _PART = re.compile(
 _LONGEST_KEPT_PART = 64
 _MOST_KEPT_PARTS = 1_000_000
 #: Words that are encoded as one text.
-_WORDS_AT_ONCE = 500
+_WORDS_AT_ONCE = 100
 
 
 def tokenizer_path(name: str) -> str:
@@ -63,7 +65,28 @@ class Encoder:
         self._known.update(zip(others, self._encode_parts(others)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        parts = [_PART.findall(t or "") for t in texts]
+        """Ids of every text.  Parts never reach over a single space, so each distinct word between spaces is looked up once."""
+        if not texts:
+            return []
+        texts = [t or "" for t in texts]
+        # Runs of spaces and those at the end belong together: such texts stay whole.
+        whole = ["  " in t or t.endswith(" ") for t in texts]
+        words = pc.split_pattern(pa.array(["" if w else t for t, w in zip(texts, whole)], pa.large_string()), " ")
+        edges = words.offsets.to_numpy()
+        distinct = words.values.dictionary_encode()
+        spaced = [" " + w for w in distinct.dictionary.to_numpy(zero_copy_only=False)]
+        # The first word has no space in front.
+        pieces = distinct.indices.to_numpy().astype(np.int64)
+        pieces[edges[:-1]] = len(spaced) + np.arange(len(texts))
+        found = self._encode_pieces(spaced + [t if w else t.partition(" ")[0] for t, w in zip(texts, whole)])
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        ids = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]), np.frombuffer(b"".join(found), "<u4"))
+        flat = ids.take(pa.array(pieces)).flatten().to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[pieces])])[edges].tolist()
+        return [flat[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+
+    def _encode_pieces(self, texts: list[str]) -> list[bytes]:
+        parts = [_PART.findall(t) for t in texts]
         known = self._known
         if len(known) > _MOST_KEPT_PARTS:
             known.clear()

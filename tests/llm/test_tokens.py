@@ -21,3 +21,14 @@ def test_parts_give_the_ids_of_whole_texts(name):
     found = encoder(tokenizer_path(name))
     whole = found._tokenizer.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)
     assert found.encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in whole]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_repeated_words_are_looked_up_once(name, monkeypatch):
+    found = encoder(tokenizer_path(name))
+    assert found.encode([None, ""]) == [b"", b""] and found.encode([]) == []
+    looked_up, encode_pieces = [], found._encode_pieces
+    monkeypatch.setattr(found, "_encode_pieces", lambda pieces: looked_up.extend(pieces) or encode_pieces(pieces))
+    text = "one two, " * 1_000 + "end"
+    assert found.encode([text]) == [np.array(found._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+    assert sorted(looked_up) == [" end", " one", " two,", "one"]
