@@ -32,3 +32,24 @@ def test_repeated_words_are_looked_up_once(name, monkeypatch):
     text = "one two, " * 1_000 + "end"
     assert found.encode([text]) == [np.array(found._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
     assert sorted(looked_up) == [" end", " one", " two,", "one"]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_of_ascii_letters_need_only_the_model(name, monkeypatch):
+    found = encoder(tokenizer_path(name))
+    text = "First Lorenipsum, dolorsit naïveté. " + "Ametcon (sectetur) " * 3 + "end!"
+    whole = np.array(found._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    found._forget()
+    all_steps, encode_texts = [], found._encode_texts
+    monkeypatch.setattr(found, "_encode_texts", lambda texts: all_steps.extend(texts) or encode_texts(texts))
+    assert found.encode([text]) == [whole]
+    assert sorted(all_steps) == ["", " (sectetur)", " naïveté", "!", ",", ".", "First"]
+    all_steps.clear()
+    assert found.encode([text]) == [whole] and not all_steps
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_marks_of_normalized_letters_go_with_punctuation(name):
+    found = encoder(tokenizer_path(name))
+    texts = [f"a b{letter}{end} c" for letter in "İक़ড়ਲ਼ଡ଼གྷיִפֿ" for end in (",", "!?", ",\nd", "")]
+    assert found.encode(texts) == [np.array(found._tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
