@@ -20,7 +20,7 @@ _PART = re.compile(
     rf" ?[^\W_{_MARKED}]++(?=[ \n,.!?;:]|\Z)|[,.!?;:]++(?= )|(?:[,.!?;:]++\n?+|\n)(?=[^\W_])|(?s:.)[^ ]*(?: +(?![^ ]))?"
 )
 #: Parts and ids kept from one call to the next.
-_MOST_KEPT = 4_000_000
+_MOST_KEPT = 2_000_000
 #: Words that are encoded as one text.
 _WORDS_AT_ONCE = 100
 

@@ -53,3 +53,11 @@ def test_marks_of_normalized_letters_go_with_punctuation(name):
     found = encoder(tokenizer_path(name))
     texts = [f"a b{letter}{end} c" for letter in "İक़ড়ਲ਼ଡ଼གྷיִפֿ" for end in (",", "!?", ",\nd", "")]
     assert found.encode(texts) == [np.array(found._tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
+def test_forgotten_parts_are_encoded_again(monkeypatch):
+    found = encoder(tokenizer_path("word_bpe_49k.json"))
+    text = "several words, forgotten and read again"
+    first = found.encode([text])
+    monkeypatch.setattr("leadlens.llm.tokens._MOST_KEPT", 0)
+    assert found.encode([text]) == first and len(found._known) < 10
